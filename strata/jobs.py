@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import campaigns, services
+from strata.plans import airplay, campaigns, services
 from strata.session import configure
 from strata.tables import TableSet
 
@@ -61,3 +61,48 @@ def service_lifetime_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_volume(spark: SparkSession, folder: str, period=REPORT_PERIOD, bucket_seconds: int = 3600) -> DataFrame:
     return services.message_volume(_tables(spark, folder), period, bucket_seconds)
+
+
+def match_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.match_rollup(t.api_matches_raw, t.api_tracks)
+
+
+def match_play_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.play_assignment(t.api_matches_raw, t.api_tracks)
+
+
+# The busiest monitored key: the chart hit on its most matched station.
+HOT_KEY = {"external_client_id": 301, "track_id": 555, "station_id": 1}
+
+
+def match_rollup_for_key(spark: SparkSession, folder: str, external_client_id: int = HOT_KEY["external_client_id"],
+                         track_id: int = HOT_KEY["track_id"], station_id: int = HOT_KEY["station_id"]) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.match_rollup_for_key(t.api_matches_raw, t.api_tracks, external_client_id, track_id, station_id)
+
+
+def _plays(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.match_rollup(t.api_matches_raw, t.api_tracks)
+
+
+def daily_plays_per_track(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.daily_plays_per_track(_plays(spark, folder))
+
+
+def station_daily_airplay(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.station_daily_airplay(_plays(spark, folder))
+
+
+def track_station_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.track_station_reach(_plays(spark, folder))
+
+
+def top_tracks_per_station(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return airplay.top_tracks_per_station(_plays(spark, folder), k)
+
+
+def approx_track_station_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.approx_track_station_reach(_tables(spark, folder).api_matches_raw)
