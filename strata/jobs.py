@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import airplay, campaigns, services
+from strata.plans import airplay, banking, campaigns, services
+from strata.sources import store
 from strata.session import configure
 from strata.tables import TableSet
 
@@ -106,3 +107,54 @@ def top_tracks_per_station(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
 def approx_track_station_reach(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.approx_track_station_reach(_tables(spark, folder).api_matches_raw)
+
+
+def _balances(spark: SparkSession, folder: str) -> DataFrame:
+    return _tables(spark, folder).bank_balance_history
+
+
+def rate_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.rate_tiers(_balances(spark, folder))
+
+
+def rate_tiers_indented(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.rate_tiers_indented(_balances(spark, folder))
+
+
+def rate_dispersion_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.rate_dispersion_stats(_balances(spark, folder))
+
+
+def rate_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.rate_tier_summary(_balances(spark, folder))
+
+
+def bank_daily_balances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the per-bank daily balance table partitioned by posting date and read it back."""
+    path = out or store.table_dir(spark, "bank_daily_balances", folder)
+    store.overwrite(banking.daily_balances(_balances(spark, folder)), path, ["postingdate"])
+    return store.read_back(spark, path, ["postingdate", "fdiccert", "balance", "fica_wrate", "max_savings_rate"],
+                           "fdiccert bigint, balance decimal(28,2), fica_wrate decimal(9,4), "
+                           "max_savings_rate decimal(9,4), postingdate date")
+
+
+def bank_month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.month_end_balances(_balances(spark, folder)).select(
+        "snapshot_date", "fdiccert", "bank_aum", "bank_rate")
+
+
+def latest_bank_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.latest_bank_balances(_balances(spark, folder))
+
+
+def balance_year_ago(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.balance_year_ago(_balances(spark, folder))
+
+
+def bank_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.balance_changes(_balances(spark, folder))
+
+
+def bank_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    balances = _balances(spark, folder)
+    return banking.balance_pivot(balances, banking.span_months(balances))

@@ -28,6 +28,11 @@ def run_duckdb(sql: str, folder: str, tables: list[str]):
         con.execute("SET TimeZone = 'UTC'")
         for t in tables:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-        return con.execute(sql).df()
+        cur = con.execute(sql)
+        cols = [d[0] for d in cur.description]
+        rows = cur.fetchall()
+        import pandas as pd
+
+        return pd.DataFrame.from_records(rows, columns=cols, coerce_float=False)
     finally:
         con.close()
