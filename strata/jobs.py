@@ -8,11 +8,12 @@ of :mod:`strata.session`, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
-from strata.plans import airplay, banking, campaigns, services
+from strata.plans import airplay, banking, campaigns, checks, loads, services
 from strata.sources import store
 from strata.session import configure
-from strata.tables import TableSet
+from strata.tables import RAW_TABLES, SCHEMAS, TableSet
 
 # Reporting month and account of the default monthly run.
 REPORT_PERIOD = ("2024-02-01 00:00:00", "2024-02-29 23:59:59")
@@ -158,3 +159,63 @@ def bank_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
 def bank_pivot(spark: SparkSession, folder: str) -> DataFrame:
     balances = _balances(spark, folder)
     return banking.balance_pivot(balances, banking.span_months(balances))
+
+
+def _load(spark: SparkSession, folder: str, name: str, result, partition_by: list[str], raw: str,
+          out: str | None) -> DataFrame:
+    """Write a load's clean and quarantine tables, then read the clean table back."""
+    clean, quarantine = result
+    path = out or store.table_dir(spark, name, folder)
+    loads.write_load(clean, quarantine, path, partition_by)
+    fields = [f for f in StructType.fromDDL(SCHEMAS[raw]).fields if f.name not in partition_by]
+    schema = StructType(fields + [StructField(c, DateType()) for c in partition_by])
+    return store.read_back(spark, f"{path}/clean", clean.columns, schema)
+
+
+def load_subscription_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return _load(spark, folder, "load_subscription_messages",
+                 loads.load_subscription_messages(t.subscription_messages, t.subscriptions),
+                 ["created_date"], "subscription_messages", out)
+
+
+def load_subscriptions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return _load(spark, folder, "load_subscriptions", loads.load_subscriptions(t.subscriptions, t.message_services),
+                 ["created_month"], "subscriptions", out)
+
+
+def load_visit_links(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return _load(spark, folder, "load_visit_links",
+                 loads.load_visit_links(t.subscription_page_hit, t.page_hits, t.subscriptions),
+                 [], "subscription_page_hit", out)
+
+
+def load_bank_balances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return _load(spark, folder, "load_bank_balances", loads.load_bank_balances(t.bank_balance_history),
+                 ["postingdate"], "bank_balance_history", out)
+
+
+def load_api_matches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return _load(spark, folder, "load_api_matches", loads.load_api_matches(t.api_matches_raw, t.api_tracks),
+                 ["stream_date"], "api_matches_raw", out)
+
+
+def referential_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.referential_check(_tables(spark, folder))
+
+
+def repeated_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return checks.repeated_row_counts({name: t[name] for name in RAW_TABLES})
+
+
+def lifetime_revenue_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.lifetime_revenue_check(_tables(spark, folder))
+
+
+def postbacks_sent_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.postbacks_sent_check(_tables(spark, folder))
