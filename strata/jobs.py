@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from strata.plans import airplay, banking, campaigns, checks, loads, services
+from strata.plans import airplay, banking, campaigns, checks, loads, services, subscribers
 from strata.sources import store
 from strata.session import configure
 from strata.tables import RAW_TABLES, SCHEMAS, TableSet
@@ -219,3 +219,61 @@ def lifetime_revenue_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def postbacks_sent_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.postbacks_sent_check(_tables(spark, folder))
+
+
+def subscription_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.subscription_tenure(_tables(spark, folder))
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.monthly_cohort_retention(_tables(spark, folder))
+
+
+def service_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.service_daily_series(_tables(spark, folder))
+
+
+def daily_billing_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.daily_billing_by_network(_tables(spark, folder))
+
+
+def billed_subscribers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.billed_subscribers_daily(_tables(spark, folder))
+
+
+def approx_billed_subscribers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.approx_billed_subscribers_daily(_tables(spark, folder))
+
+
+def subscription_billing_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.subscription_billing_flags(_tables(spark, folder))
+
+
+def median_charge_per_service(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.median_charge_per_service(_tables(spark, folder))
+
+
+def approx_charge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.approx_charge_quantiles(_tables(spark, folder))
+
+
+def earnings_by_retry_count(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.earnings_by_retry_count(_tables(spark, folder))
+
+
+def revenue_currency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.revenue_currency_check(_tables(spark, folder))
+
+
+def apply_status_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge each subscription's latest status change into the stored subscriptions table.
+
+    The merged table is a full rewrite computed from the raw subscriptions
+    and the whole change log, so applying the same changes again gives the
+    same table.
+    """
+    t = _tables(spark, folder)
+    path = out or store.table_dir(spark, "current_subscriptions", folder)
+    merged = subscribers.latest_status(t.subscriptions, t.subscription_status_changes)
+    store.overwrite(merged, path)
+    return store.read_back(spark, path, ["id", "status", "status_changed_at"])
