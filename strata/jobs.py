@@ -12,7 +12,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.plans import airplay, banking, campaigns, checks, loads, services, subscribers
 from strata.sources import store
-from strata.session import configure
+from strata.session import configure, run_dir
+from strata.streaming import jobs as streams
 from strata.tables import RAW_TABLES, SCHEMAS, TableSet
 
 # Reporting month and account of the default monthly run.
@@ -277,3 +278,48 @@ def apply_status_changes(spark: SparkSession, folder: str, out: str | None = Non
     merged = subscribers.latest_status(t.subscriptions, t.subscription_status_changes)
     store.overwrite(merged, path)
     return store.read_back(spark, path, ["id", "status", "status_changed_at"])
+
+
+def _table_glob(folder: str, name: str) -> str:
+    """A stream source path matching exactly the table's Parquet file (or folder) in ``folder``."""
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+def message_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the hourly volume stream over the message table until caught up, then read its table."""
+    t = _tables(spark, folder)
+    base = run_dir(spark, "message_volume_stream")
+    q = streams.start_message_volume(spark, _table_glob(folder, "subscription_messages"), t.subscriptions,
+                                     t.message_services, f"{base}/volume", f"{base}/checkpoint")
+    q.awaitTermination()
+    return streams.read_message_volume(spark, f"{base}/volume")
+
+
+def status_change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the status upsert stream over the change log until caught up, then read current status."""
+    t = _tables(spark, folder)
+    base = run_dir(spark, "status_change_stream")
+    q = streams.start_status_changes(spark, _table_glob(folder, "subscription_status_changes"),
+                                     f"{base}/updates", f"{base}/checkpoint")
+    q.awaitTermination()
+    return streams.read_current_status(spark, f"{base}/updates", t.subscriptions)
+
+
+def message_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the message export as a stream into the clean table and read it back."""
+    t = _tables(spark, folder)
+    base = run_dir(spark, "message_ingest_stream")
+    for q in streams.start_message_ingest(spark, _table_glob(folder, "subscription_messages"), t.subscriptions,
+                                          f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint"):
+        q.awaitTermination()
+    return streams.read_clean(spark, f"{base}/clean", "subscription_messages", "created_date")
+
+
+def match_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest raw matches as a stream into the clean match table and read it back."""
+    t = _tables(spark, folder)
+    base = run_dir(spark, "match_ingest_stream")
+    for q in streams.start_match_ingest(spark, _table_glob(folder, "api_matches_raw"), t.api_tracks,
+                                        f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint"):
+        q.awaitTermination()
+    return streams.read_clean(spark, f"{base}/clean", "api_matches_raw", "stream_date")

@@ -14,6 +14,9 @@ from strata.tables import SCHEMAS
 from tests.compare import assert_same_rows
 
 
+ORDERED = {"message_volume", "message_volume_stream"}
+
+
 def _available(folder):
     return [t for t in SCHEMAS if os.path.exists(os.path.join(folder, f"{t}.parquet"))]
 
@@ -24,4 +27,6 @@ def test_report_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     expected = run_duckdb(sql_text(name), folder, _available(folder))
     actual = getattr(jobs, name)(spark, folder)
+    if name in ORDERED:
+        assert [r[0] for r in actual.select("time").collect()] == sorted(r[0] for r in actual.select("time").collect())
     assert_same_rows(actual, expected)
