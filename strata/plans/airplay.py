@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import epoch_seconds
 from strata.operators.sequence import fixed_bucket, previous_row, running_max
+from strata.sources import store
 
 KEY = ("external_client_id", "track_id", "station_id")
 MATCH_COLUMNS = ("track_id", "station_id", "stream_match_time", "track_match_time", "match_duration")
@@ -140,3 +141,42 @@ def approx_track_station_reach(matches: DataFrame, rsd: float = 0.01) -> DataFra
     """Approximate distinct stations per track and day, straight from raw matches (HyperLogLog++)."""
     return (matches.groupBy("track_id", F.to_date("stream_match_time").alias("match_date"))
             .agg(F.approx_count_distinct("station_id", rsd).cast("double").alias("approx_stations")))
+
+
+# ---------------------------------------------------------------- incremental plays
+
+# Hash buckets of (track, station) keys partitioning the match store and plays table.  Each
+# delivery rewrites the plays of every bucket it touches, so size buckets to the data
+# (about a gigabyte of stored matches each); the count is fixed when a store is created.
+KEY_BUCKETS = 256
+
+
+def key_bucket(buckets: int = KEY_BUCKETS):
+    return F.pmod(F.xxhash64("track_id", "station_id"), F.lit(buckets)).cast("int")
+
+
+def upsert_match_batch(spark, batch: DataFrame, tracks: DataFrame, store_path: str, batch_id: str,
+                       buckets: int = KEY_BUCKETS) -> None:
+    """Add one delivery of raw matches to the store and refresh the plays of the keys it touches.
+
+    The delivery is written to ``matches/key_bucket=*/batch_id=<batch_id>``
+    with dynamic partition overwrite, so rerunning a delivery replaces its
+    own files.  Every key bucket the delivery touches is then rolled up again
+    from all stored matches of that bucket (late matches included) and its
+    ``plays/key_bucket=*`` partition is replaced; other buckets stay as they
+    are.  The plays table therefore always equals a full rollup.
+    """
+    staged = (batch.select(*MATCH_COLUMNS).withColumn("key_bucket", key_bucket(buckets))
+              .withColumn("batch_id", F.lit(batch_id)))
+    store.overwrite_partitions(staged.repartition("key_bucket"), f"{store_path}/matches", ["key_bucket", "batch_id"])
+    touched = spark.read.parquet(f"{store_path}/matches").where(F.col("batch_id") == batch_id) \
+        .select("key_bucket").distinct()
+    history = (spark.read.parquet(f"{store_path}/matches")
+               .join(F.broadcast(touched), "key_bucket", "left_semi")
+               .select(*MATCH_COLUMNS))
+    plays = match_rollup(history, tracks).withColumn("key_bucket", key_bucket(buckets))
+    store.overwrite_partitions(plays.repartition("key_bucket"), f"{store_path}/plays", ["key_bucket"])
+
+
+def read_plays(spark, store_path: str) -> DataFrame:
+    return spark.read.parquet(f"{store_path}/plays").select(*PLAY_COLUMNS)
