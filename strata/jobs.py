@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from strata.plans import airplay, banking, campaigns, checks, loads, services, subscribers
+from strata.plans import airplay, alerts, banking, campaigns, checks, churn, loads, services, subscribers
 from strata.sources import store
 from strata.session import configure, run_dir
 from strata.streaming import jobs as streams
@@ -323,3 +323,11 @@ def match_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
                                         f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint"):
         q.awaitTermination()
     return streams.read_clean(spark, f"{base}/clean", "api_matches_raw", "stream_date")
+
+
+def churn_score(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_score(_tables(spark, folder))
+
+
+def volume_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.volume_anomaly_alerts(_tables(spark, folder))
