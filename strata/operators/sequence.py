@@ -2,11 +2,11 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sorts every row of a key in
 one task, so a single hot key (one chart hit, one test line) caps the whole
-job.  These helpers split each key's ordered rows into buckets of a column
-that never decreases along the order (a time bucket, say), run the window
-per ``(key, bucket)``, and stitch bucket boundaries together through a small
-table with one row per non-empty bucket.  The result equals the plain
-window over the whole key.
+job.  Here each key's rows are cut into buckets of the ordering value, the
+row-level window runs per ``(key, bucket)``, and whatever must cross a
+bucket boundary travels through a small table with one row per non-empty
+bucket.  Raw rows are shuffled once per pass and never consumed twice, so
+Spark does not recompute the upstream plan for side branches.
 """
 
 from __future__ import annotations
@@ -17,67 +17,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_struct(order: Sequence[str], extra: Sequence[str] = ()) -> Column:
-    # Struct comparison orders fields left to right with NULL lowest, which is
-    # ascending order with NULLs first: the largest struct is the last row.
-    return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                    *[F.col(c).alias(f"v{i}") for i, c in enumerate(extra)])
-
-
-def previous_row(df: DataFrame, part: Sequence[str], bucket: str, order: Sequence[str],
-                 values: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<v>`` for each ``v`` in ``values``: its value on the previous row.
-
-    Rows are ordered by ``order`` (ascending, NULLs first) within ``part``.
-    ``bucket`` must be non-decreasing along that order.  The first row of a
-    partition gets NULLs and ``_first = true``; every other row
-    ``_first = false``.  ``part`` and ``bucket`` columns must be non-null.
-    Rows tied on every ``order`` column must agree on ``values``.
-    """
-    part = list(part)
-    w = Window.partitionBy(*part, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    df = df.withColumn("_rn", F.row_number().over(w))
-    for v in values:
-        df = df.withColumn(f"_lag_{v}", F.lag(v).over(w))
+def fixed_bucket(value: str | Column, width: int) -> Column:
+    """``floor(value / width)`` for integral values, exact."""
+    v = F.col(value) if isinstance(value, str) else value
+    return ((v - F.pmod(v, F.lit(width))) / width).cast("bigint")
 
-    tails = df.groupBy(*part, bucket).agg(F.max(_order_struct(order, values)).alias("_tail"))
-    wb = Window.partitionBy(*part).orderBy(bucket)
-    tails = tails.select(*part, bucket, F.lag("_tail").over(wb).alias("_prev_tail"))
 
-    df = df.join(tails, [*part, bucket])
-    head = F.col("_rn") == 1
-    for i, v in enumerate(values):
-        df = df.withColumn(prefix + v, F.when(head, F.col("_prev_tail")[f"v{i}"]).otherwise(F.col(f"_lag_{v}")))
-    df = df.withColumn("_first", head & F.col("_prev_tail").isNull())
-    return df.drop("_rn", "_prev_tail", *[f"_lag_{v}" for v in values])
+def assign_islands(df: DataFrame, part: Sequence[str], value: str, tiebreak: str, max_step: str,
+                   bucket_width: int, out: str) -> DataFrame:
+    """Add ``out``: the first ``value`` of each row's island.
 
+    Within ``part``, rows ordered by ``(value, tiebreak)`` form islands: a
+    row starts a new island when it is first, or when ``value`` exceeds the
+    previous row's by strictly more than ``max_step`` (a NULL step never
+    splits).  ``value`` must be non-null and integral; ``max_step`` must be
+    constant within ``part``.
 
-def running_max(df: DataFrame, part: Sequence[str], bucket: str, order: Sequence[str],
-                value: str, out: str) -> DataFrame:
-    """``out`` = the largest ``value`` over rows at or before each row (tied rows included).
+    Two passes over the rows, each one shuffle by ``(part, bucket)``:
 
-    Rows are ordered by ``order`` within ``part``; same bucketing contract as
-    :func:`previous_row`.  When ``value`` never decreases along the order,
-    this is the last non-null value so far, and it does not depend on how
-    tied rows are arranged.
+    1. per bucket, the first and last value and the largest value that
+       starts an island judged only by in-bucket neighbours;
+    2. a window over those bucket rows gives each bucket its predecessor's
+       last value and the latest island start before it; joined back, the
+       row window settles the first row of each bucket and fills forward.
     """
     part = list(part)
+    rows = df.withColumn("_bk", fixed_bucket(value, bucket_width))
+    w = Window.partitionBy(*part, "_bk").orderBy(value, tiebreak)
+    v, step = F.col(value), F.col(max_step)
+
+    # Pass 1: bucket summaries.
+    local = (rows.select(*part, "_bk", value, tiebreak, max_step)
+             .withColumn("_lag", F.lag(value).over(w)))
+    local_start = F.when(F.col("_lag").isNotNull() & F.coalesce(v - F.col("_lag") > step, F.lit(False)), v)
+    buckets = (local.groupBy(*part, "_bk")
+               .agg(F.min(value).alias("_first"), F.max(value).alias("_last"),
+                    F.max(local_start).alias("_local_max"), F.max(max_step).alias("_step")))
+    wb = Window.partitionBy(*part).orderBy("_bk")
+    prev_last = F.lag("_last").over(wb)
+    buckets = buckets.withColumn("_prev_last", prev_last)
+    head_starts = F.col("_prev_last").isNull() | F.coalesce(F.col("_first") - F.col("_prev_last") > F.col("_step"),
+                                                            F.lit(False))
+    buckets = buckets.withColumn("_bucket_max", F.greatest("_local_max", F.when(head_starts, F.col("_first"))))
+    buckets = buckets.select(
+        *part, "_bk", "_prev_last",
+        F.max("_bucket_max").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+
+    # Pass 2: rows with their bucket's boundary facts.
+    joined = rows.join(buckets, [*part, "_bk"])
+    prev = F.coalesce(F.lag(value).over(w), F.col("_prev_last"))
+    joined = joined.withColumn("_prev", prev)
+    starts = F.col("_prev").isNull() | F.coalesce(v - F.col("_prev") > step, F.lit(False))
+    joined = joined.withColumn("_start", F.when(starts, v))
     # The default frame of an ordered window is RANGE UNBOUNDED PRECEDING to
-    # CURRENT ROW, which takes in every row tied with the current one.
-    w = Window.partitionBy(*part, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    df = df.withColumn("_in_bucket", F.max(value).over(w))
-
-    per_bucket = df.groupBy(*part, bucket).agg(F.max(value).alias("_bucket_max"))
-    wb = (Window.partitionBy(*part).orderBy(bucket)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*part, bucket, F.max("_bucket_max").over(wb).alias("_carry"))
-
-    df = df.join(carry, [*part, bucket])
-    return (df.withColumn(out, F.greatest(F.col("_in_bucket"), F.col("_carry")))
-            .drop("_in_bucket", "_carry"))
-
-
-def fixed_bucket(value: str | Column, width: int) -> Column:
-    """``floor(value / width)`` for integral values, exact."""
-    v = F.col(value) if isinstance(value, str) else value
-    return ((v - F.pmod(v, F.lit(width))) / width).cast("bigint")
+    # CURRENT ROW: tied rows see each other's starts, whatever their order.
+    filled = F.greatest(F.max("_start").over(w), F.col("_carry"))
+    return joined.withColumn(out, filled).drop("_bk", "_prev_last", "_carry", "_prev", "_start")

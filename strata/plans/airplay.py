@@ -8,8 +8,9 @@ jumps by strictly more than the track's duration over the previous match;
 a NULL duration never splits.  Matches with a NULL delta form one play per
 key with a NULL ``group_delta``.
 
-Both ordered passes run through :mod:`strata.operators.sequence`, so a key
-holding a large share of all matches is still spread over many tasks.
+Play assignment runs through :func:`strata.operators.sequence.assign_islands`
+and the gap rollup works per play and hour, so a key holding a large share of
+all matches is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import epoch_seconds
-from strata.operators.sequence import fixed_bucket, previous_row, running_max
+from strata.operators.sequence import assign_islands, fixed_bucket
 from strata.sources import store
 
 KEY = ("external_client_id", "track_id", "station_id")
@@ -43,13 +44,8 @@ def matches_with_tracks(matches: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def assign_plays(joined: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``group_delta``, the delta of the first match of each match's play."""
-    timed = joined.where(F.col("delta").isNotNull()).withColumn("_b", fixed_bucket("delta", bucket_seconds))
-    order = ("delta", "s")
-    timed = previous_row(timed, KEY, "_b", order, ["delta"], prefix="_prev_")
-    start = F.col("_first") | (F.col("delta") - F.col("_prev_delta") > F.col("duration"))
-    timed = timed.withColumn("_start_delta", F.when(F.coalesce(start, F.lit(False)), F.col("delta")))
-    timed = running_max(timed, KEY, "_b", order, "_start_delta", "group_delta")
-    timed = timed.drop("_b", "_first", "_prev_delta", "_start_delta")
+    timed = assign_islands(joined.where(F.col("delta").isNotNull()), KEY, "delta", "s", "duration",
+                           bucket_seconds, "group_delta")
     untimed = joined.where(F.col("delta").isNull()).withColumn("group_delta", F.lit(None).cast("bigint"))
     return timed.unionByName(untimed)
 
@@ -66,23 +62,31 @@ def rollup_plays(tagged: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Dat
 
     The gap of a match is its stream second minus the previous match's
     second and duration (NULL duration as 0), ordering the play by stream
-    time then duration with NULLs first; the first match gives 0.
+    time then duration with NULLs first; the first match gives 0.  Matches
+    are summarised per play and hour of stream time first (gaps inside the
+    hour come from a window); the gaps across hours are then taken from
+    those summaries, one row per play and hour.
     """
-    play = (*KEY, "_null_play", "_play")
+    play = [*KEY, "_null_play", "group_delta"]
     df = (tagged.withColumn("_null_play", F.col("group_delta").isNull())
-          .withColumn("_play", F.coalesce(F.col("group_delta"), F.lit(0)))
-          .withColumn("_b", fixed_bucket("s", bucket_seconds)))
-    df = previous_row(df, play, "_b", ("s", "match_duration"), ["s", "match_duration"], prefix="_prev_")
-    gap = F.when(F.col("_first"), F.lit(0)).otherwise(
-        F.col("s") - F.col("_prev_s") - F.coalesce(F.col("_prev_match_duration"), F.lit(0)))
-    out = df.groupBy(*KEY, "group_delta").agg(
-        F.min("stream_match_time").alias("stream_match_time_start"),
-        F.max("stream_match_time").alias("stream_match_time_till"),
-        F.min("track_match_time").alias("track_match_time_start"),
-        (F.max("s") - F.min("s")).alias("_span"),
-        F.count(F.lit(1)).alias("total_matches"),
-        F.max(gap).cast("bigint").alias("time_gap"),
-    )
+          .withColumn("_sb", fixed_bucket("s", bucket_seconds)))
+    w = Window.partitionBy(*play, "_sb").orderBy("s", "match_duration")
+    inner_gap = F.col("s") - F.lag("s").over(w) - F.coalesce(F.lag("match_duration").over(w), F.lit(0))
+    per_bucket = (df.withColumn("_gap", inner_gap)
+                  .groupBy(*play, "_sb")
+                  .agg(F.min("stream_match_time").alias("_t0"), F.max("stream_match_time").alias("_t1"),
+                       F.min("track_match_time").alias("_o0"), F.min("s").alias("_s0"), F.max("s").alias("_s1"),
+                       F.count(F.lit(1)).alias("_n"), F.max("_gap").alias("_gap"),
+                       F.max(F.struct(F.col("s").alias("s"), F.col("match_duration").alias("d"))).alias("_tail")))
+    wb = Window.partitionBy(*play).orderBy("_sb")
+    prev = F.lag("_tail").over(wb)
+    boundary = F.col("_s0") - prev["s"] - F.coalesce(prev["d"], F.lit(0))
+    per_bucket = per_bucket.withColumn("_edge", boundary)
+    out = per_bucket.groupBy(*play).agg(
+        F.min("_t0").alias("stream_match_time_start"), F.max("_t1").alias("stream_match_time_till"),
+        F.min("_o0").alias("track_match_time_start"), (F.max("_s1") - F.min("_s0")).alias("_span"),
+        F.sum("_n").alias("total_matches"),
+        F.greatest(F.lit(0), F.max("_gap"), F.max("_edge")).cast("bigint").alias("time_gap"))
     return (out.withColumn("track_match_time_till", F.col("track_match_time_start") + F.col("_span"))
             .select(*PLAY_COLUMNS))
 
@@ -168,14 +172,14 @@ def upsert_match_batch(spark, batch: DataFrame, tracks: DataFrame, store_path: s
     """
     staged = (batch.select(*MATCH_COLUMNS).withColumn("key_bucket", key_bucket(buckets))
               .withColumn("batch_id", F.lit(batch_id)))
-    store.overwrite_partitions(staged.repartition("key_bucket"), f"{store_path}/matches", ["key_bucket", "batch_id"])
+    store.overwrite_partitions(staged, f"{store_path}/matches", ["key_bucket", "batch_id"])
     touched = spark.read.parquet(f"{store_path}/matches").where(F.col("batch_id") == batch_id) \
         .select("key_bucket").distinct()
     history = (spark.read.parquet(f"{store_path}/matches")
                .join(F.broadcast(touched), "key_bucket", "left_semi")
                .select(*MATCH_COLUMNS))
     plays = match_rollup(history, tracks).withColumn("key_bucket", key_bucket(buckets))
-    store.overwrite_partitions(plays.repartition("key_bucket"), f"{store_path}/plays", ["key_bucket"])
+    store.overwrite_partitions(plays, f"{store_path}/plays", ["key_bucket"])
 
 
 def read_plays(spark, store_path: str) -> DataFrame:
