@@ -76,7 +76,7 @@ def churn_model() -> Pipeline:
 
 def churn_score(t: TableSet) -> DataFrame:
     """``id, churn_score``: probability of having churned, trained on labelled even ids."""
-    features = churn_features(t).cache()
+    features = churn_features(t)
     train = features.where(F.col("label").isNotNull() & (F.pmod(F.col("id"), F.lit(2)) == 0))
     model = churn_model().fit(train)
     scored = model.transform(features)

@@ -156,8 +156,13 @@ def billed_subscribers_daily(t: TableSet) -> DataFrame:
 
 
 def approx_billed_subscribers_daily(t: TableSet, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct billed subscribers per service and day of sending."""
-    billed = _billed(t.subscription_messages).select("subscription_id", F.to_date("sent_at").alias("day"))
+    """HyperLogLog++ estimate of distinct billed subscribers per service and day of sending.
+
+    Subscriber-days are made distinct first (a map-side combinable step that
+    collapses a busy line), then each service-day's sketch is built from them.
+    """
+    billed = (_billed(t.subscription_messages)
+              .select("subscription_id", F.to_date("sent_at").alias("day")).distinct())
     return (to_service(billed, t.subscriptions).groupBy("service_id", "day")
             .agg(F.approx_count_distinct("subscription_id", rsd).cast("double").alias("approx_billed_subscribers")))
 
@@ -179,31 +184,49 @@ def _charges(t: TableSet) -> DataFrame:
     return t.subscription_messages.where(_billing() & _success())
 
 
-def median_charge_per_service(t: TableSet) -> DataFrame:
-    """Exact lower median (position ``ceil(n/2)``) of successful billing charges per service.
+def charge_counts(t: TableSet) -> DataFrame:
+    """Successful billing charges with a cost, counted per service and distinct cost.
 
-    Charges are counted per distinct cost first; the ordered pass per
-    service then sees one row per distinct cost, not one per message.
+    Counted per subscription and cost first, so a subscriber line holding
+    many charges is collapsed before the join to subscriptions.
     """
     counts = (_charges(t).where(F.col("cost").isNotNull())
               .groupBy("subscription_id", "cost").agg(F.count(F.lit(1)).alias("_c")))
-    per_cost = to_service(counts, t.subscriptions).groupBy("service_id", "cost").agg(F.sum("_c").alias("_c"))
-    w = Window.partitionBy("service_id").orderBy("cost").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy("service_id")
-    ranked = (per_cost.withColumn("_cum", F.sum("_c").over(w)).withColumn("charges", F.sum("_c").over(total)))
-    target = F.ceil(F.col("charges") / 2)
-    return (ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target))
-            .select("service_id", "charges", F.col("cost").alias("median_cost")))
-
-
-def approx_charge_quantiles(t: TableSet, accuracy: int = 10000) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentiles of successful billing charges per service."""
-    values = to_service(_charges(t).where(F.col("cost").isNotNull()).select("subscription_id", "cost"),
-                        t.subscriptions)
-    q = F.percentile_approx("cost", [0.1, 0.5, 0.9], accuracy)
-    out = values.groupBy("service_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select("service_id", "n", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)
-                                           for i, n in enumerate(("p10", "p50", "p90"))])
+    return to_service(counts, t.subscriptions).groupBy("service_id", "cost").agg(F.sum("_c").alias("_c"))
+
+
+def lower_quantiles(per_value: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per ``key``: ``n`` and, for each name and q, the value at ascending position ``ceil(q * n)``.
+
+    ``per_value`` holds one row per key and distinct value with its count
+    ``_c``; the ordered pass runs over distinct values, not rows.
+    """
+    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (per_value.withColumn("_cum", F.sum("_c").over(w))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(key))))
+    picks = []
+    for name, q in quantiles.items():
+        target = F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))
+        hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
+        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return ranked.groupBy(key).agg(F.max("_n").alias("n"), *picks)
+
+
+def median_charge_per_service(t: TableSet) -> DataFrame:
+    """Exact lower median (position ``ceil(n/2)``) of successful billing charges per service."""
+    out = lower_quantiles(charge_counts(t), "service_id", "cost", {"median_cost": 0.5})
+    return out.select("service_id", F.col("n").alias("charges"), "median_cost")
+
+
+def approx_charge_quantiles(t: TableSet) -> DataFrame:
+    """10th, 50th and 90th percentile of successful billing charges per service.
+
+    The values are the lower quantiles at positions ``ceil(q * n)``,
+    computed from counts per distinct charge, which on tariff-like data is
+    cheaper than a sketch over every message and exact.
+    """
+    out = lower_quantiles(charge_counts(t), "service_id", "cost", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    return out.select("service_id", "n", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("p10", "p50", "p90")])
 
 
 def earnings_by_retry_count(t: TableSet) -> DataFrame:

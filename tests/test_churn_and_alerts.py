@@ -38,3 +38,21 @@ def test_alert_flags_a_spike_after_a_steady_baseline(spark):
                                                 subscription_status_changes=empty_c)).collect()
     assert [(r.day, r.metric, r.value, r.direction) for r in got] == [
         (dt.date(2024, 1, 21), "new_subscribers", 30, "spike")]
+
+
+def test_quantiles_sit_within_the_position_bound(spark, odd):
+    from strata.plans import subscribers
+
+    t = TableSet.load(spark, odd)
+    got = {r.service_id: r for r in subscribers.approx_charge_quantiles(t).collect()}
+    values = (t.subscription_messages.where("type = 2 AND status = 1 AND cost IS NOT NULL")
+              .join(t.subscriptions.select(F.col("id").alias("subscription_id"), "service_id"), "subscription_id")
+              .groupBy("service_id").agg(F.sort_array(F.collect_list("cost")).alias("v")).collect())
+    import math
+    for r in values:
+        n, v, q = len(r.v), r.v, got[r.service_id]
+        assert q.n == n and q.p10 <= q.p50 <= q.p90
+        for p, x in ((0.1, q.p10), (0.5, q.p50), (0.9, q.p90)):
+            target = math.ceil(p * n)
+            positions = [i + 1 for i, c in enumerate(v) if c == x]
+            assert any(abs(pos - target) <= 0.01 * n + 1 for pos in positions)
