@@ -50,12 +50,18 @@ def referential_check(t: TableSet, relations: Sequence[tuple[str, str, str, str]
 
 
 def repeated_row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and distinct rows (NULLs equal) of each table."""
+    """Rows and distinct rows (NULLs equal) of each table, from one grouped pass per table.
+
+    Grouping by every column counts each distinct row's copies (combined
+    map-side); the number of groups is the distinct count and the sum of
+    their counts the row count.
+    """
     parts = []
     for name, df in frames.items():
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(total.crossJoin(distinct).select(F.lit(name).alias("table_name"), "rows", "distinct_rows"))
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        parts.append(copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+                                F.count(F.lit(1)).alias("distinct_rows"))
+                     .select(F.lit(name).alias("table_name"), "rows", "distinct_rows"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

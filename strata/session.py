@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle output to the advisory partition size rather than to the
+    # cluster's parallelism, as recommended for shared clusters.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
 
