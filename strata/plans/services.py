@@ -24,7 +24,6 @@ from strata.tables import TableSet
 Period = Sequence[str]
 
 
-
 def _is_billing() -> Column:
     return F.col("type") == codes.BILLING
 
