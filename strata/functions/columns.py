@@ -99,6 +99,11 @@ def percent_text(value: str | Column) -> Column:
     return F.concat(col(value).cast(PCT).cast("string"), F.lit("%"))
 
 
+def format_percent(num: str | Column, den: str | Column, scale: int = 100) -> Column:
+    """``round(scale * num / den, 2)`` followed by ``%``; ``scale=1`` gives the unscaled fraction text."""
+    return F.concat(half_up_ratio(num, den, scale).cast("string"), F.lit("%"))
+
+
 def quarter_end(d: str | Column) -> Column:
     """Last day of the calendar quarter holding the date."""
     first = F.trunc(col(d).cast("date"), "quarter")

@@ -100,6 +100,11 @@ def read_sheet(spark: SparkSession, path: str, header: Sequence[str]) -> DataFra
     return df.select(*[F.col(f"`{df.columns[i]}`").alias(header[i]) for i in positions])
 
 
+def read_target_header(spark: SparkSession, path: str) -> list[str]:
+    """The master table's column names and order, taken from a template sheet's header row."""
+    return read_header(spark, path)
+
+
 def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """``(campaign, location)`` pairs in manifest order, up to the first blank campaign.
 
