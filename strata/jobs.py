@@ -165,12 +165,11 @@ def bank_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def _load(spark: SparkSession, folder: str, name: str, result, partition_by: list[str], raw: str,
           out: str | None) -> DataFrame:
     """Write a load's clean and quarantine tables, then read the clean table back."""
-    clean, quarantine = result
     path = out or store.table_dir(spark, name, folder)
-    loads.write_load(clean, quarantine, path, partition_by)
+    loads.write_load(result, path, partition_by)
     fields = [f for f in StructType.fromDDL(SCHEMAS[raw]).fields if f.name not in partition_by]
     schema = StructType(fields + [StructField(c, DateType()) for c in partition_by])
-    return store.read_back(spark, f"{path}/clean", clean.columns, schema)
+    return store.read_back(spark, f"{path}/clean", list(result.columns), schema)
 
 
 def load_subscription_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -85,8 +85,8 @@ def test_ingest_stream_drops_repeats_across_files_and_restarts_without_duplicate
         for q in streams.start_message_ingest(spark, f"{src}/*", subs, clean, quarantine, ck):
             q.awaitTermination()
     got = streams.read_clean(spark, clean, "subscription_messages", "created_date")
-    batch_clean, _ = loads.load_subscription_messages(
-        spark.createDataFrame(a + b, SCHEMAS["subscription_messages"]), subs)
+    batch_clean = loads.load_subscription_messages(
+        spark.createDataFrame(a + b, SCHEMAS["subscription_messages"]), subs).clean
     assert spark_rows(got) == spark_rows(batch_clean)
     reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
     assert reasons == ["invalid status", "unknown subscription"]
