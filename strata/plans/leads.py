@@ -90,14 +90,21 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return parse_header(first[0][0]) if first else []
 
 
-def read_sheet(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Every cell of a sheet as text; blank header columns are dropped, duplicates rejected."""
+def read_sheet(spark: SparkSession, path: str | Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Every cell of one or more sheets sharing ``header`` as text.
+
+    Blank header columns are dropped and duplicate names rejected.  The
+    reader's own column names stand in for the header by position, so
+    columns bind to the given header even where the reader would rename them.
+    """
     named = [h for h in header if h.strip() != ""]
     if len(set(named)) != len(named):
         raise ValueError(f"duplicate column names in {path}: {named}")
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
     positions = [i for i, h in enumerate(header) if h.strip() != ""]
-    return df.select(*[F.col(f"`{df.columns[i]}`").alias(header[i]) for i in positions])
+    return df.select(*[F.col(f"`{df.columns[i]}`").alias(header[i]) for i in positions],
+                     F.col("_metadata.file_path").alias("_file"))
 
 
 def read_target_header(spark: SparkSession, path: str) -> list[str]:
@@ -122,7 +129,7 @@ def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return out
 
 
-def tag_and_align(sheet: DataFrame, campaign: str, target: Sequence[str]) -> DataFrame:
+def tag_and_align(sheet: DataFrame, campaign: str | Column, target: Sequence[str]) -> DataFrame:
     """Place a sheet's columns under the target header and derive the first six positions."""
     if DATE_COLUMN not in sheet.columns or NAME_COLUMN not in sheet.columns:
         raise ValueError(f"sheet of {campaign!r} lacks {DATE_COLUMN} or {NAME_COLUMN}")
@@ -133,7 +140,7 @@ def tag_and_align(sheet: DataFrame, campaign: str, target: Sequence[str]) -> Dat
     copied = [F.col(f"`{c}`") if c in sheet.columns else F.lit(None).cast("string") for c in target]
     derived = [F.when(F.coalesce(dated, F.lit(False)), F.coalesce(p, F.lit(""))).otherwise(copied[i])
                for i, p in enumerate(parts)]
-    derived += [F.lit(campaign), first, rest]
+    derived += [F.lit(campaign) if isinstance(campaign, str) else campaign, first, rest]
     cols = derived + copied[DERIVED:]
     return sheet.select(*[F.coalesce(c.cast("string"), F.lit("")).alias(name) for c, name in zip(cols, target)])
 
@@ -143,26 +150,60 @@ def stack_sources(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
     Missing cells become empty text.
     """
-    tagged = [df.withColumn("campaign", F.lit(c)) for c, df in frames]
+    tagged = [df.drop("_file").withColumn("campaign", F.lit(c)) for c, df in frames]
     out = tagged[0]
     for df in tagged[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out.fillna("")
 
 
+def _needle(location: str) -> str:
+    """What a scanned file path contains when the file belongs to ``location``.
+
+    The ``file:`` scheme is dropped; a folder location gets a trailing slash
+    so that ``/x/sheet1`` does not also claim the files of ``/x/sheet10``.
+    """
+    for prefix in ("file://", "file:"):
+        if location.startswith(prefix):
+            location = location[len(prefix):]
+            break
+    return location if location.lower().endswith(".csv") else location.rstrip("/") + "/"
+
+
+def read_sources(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> list[tuple[list[str], DataFrame]]:
+    """Read the manifest's sheets with one CSV scan per distinct header.
+
+    Each row gets ``_campaign`` from the manifest entry whose location holds
+    the scanned file.  Returns ``(header, rows)`` per header group; headers
+    are validated here, before anything is written.
+    """
+    groups: dict[tuple[str, ...], list[tuple[str, str]]] = {}
+    for campaign, location in sources:
+        groups.setdefault(tuple(read_header(spark, location)), []).append((campaign, location))
+    out = []
+    for header, members in groups.items():
+        locations = [loc for _, loc in members]
+        sheet = read_sheet(spark, locations, list(header))
+        path = F.col("_file")
+        campaign = F.lit(None).cast("string")
+        for name, loc in reversed(members):
+            campaign = F.when(F.instr(path, _needle(loc)) > 0, F.lit(name)).otherwise(campaign)
+        out.append((list(header), sheet.withColumn("_campaign", campaign)))
+    return out
+
+
 def consolidate_leads(spark: SparkSession, manifest_path: str, target_header: Sequence[str],
                       out_path: str) -> DataFrame:
     """Align every source of the manifest to ``target_header`` and rewrite the master table.
 
-    All headers are validated before anything is written, so a bad sheet
-    leaves the previous master table in place.
+    Sheets sharing a header are read in one scan.  All headers are validated
+    before anything is written, so a bad sheet leaves the previous master
+    table in place.
     """
     if len(target_header) < DERIVED:
         raise ValueError("the target header needs at least six columns")
-    parts = []
-    for campaign, location in read_manifest(spark, manifest_path):
-        header = read_header(spark, location)
-        parts.append(tag_and_align(read_sheet(spark, location, header), campaign, target_header))
+    parts = [tag_and_align(rows, F.col("_campaign"), target_header)
+             for _, rows in read_sources(spark, read_manifest(spark, manifest_path))]
     master = parts[0]
     for part in parts[1:]:
         master = master.unionByName(part)
