@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import shift_from_next_day
+from strata.functions import quantize, shift_from_next_day
 
 BPS = "decimal(13,4)"
 BALANCE = "decimal(28,2)"
@@ -56,16 +56,11 @@ def rate_statistics(rates: DataFrame) -> DataFrame:
     return lower_median(rates, "x").withColumnRenamed("n", "banks").crossJoin(spread)
 
 
-def _q(v: Column) -> Column:
-    """``step * trunc(v / step)`` as an exact whole number."""
-    return (v / TIER_STEP).cast("bigint") * TIER_STEP
-
-
 def tier_cuts(stats: DataFrame) -> list[Column]:
     m, s = F.col("median"), F.col("stddev")
-    below = [m - _q(F.lit(k) * s).cast(BPS) for k in TIER_MULTIPLIERS]
-    middle = [_q(m).cast(BPS)]
-    above = [m + _q(F.lit(k) * s).cast(BPS) for k in reversed(TIER_MULTIPLIERS)]
+    below = [m - quantize(F.lit(k) * s, TIER_STEP).cast(BPS) for k in TIER_MULTIPLIERS]
+    middle = [quantize(m, TIER_STEP).cast(BPS)]
+    above = [m + quantize(F.lit(k) * s, TIER_STEP).cast(BPS) for k in reversed(TIER_MULTIPLIERS)]
     return below + middle + above
 
 
