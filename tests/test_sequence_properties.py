@@ -100,3 +100,20 @@ def test_rollup_matches_brute_force(spark, matches, width, duration):
             int((r.stream_match_time_start - base).total_seconds()), int((r.stream_match_time_till - base).total_seconds()),
             r.track_match_time_start, r.track_match_time_till, r.total_matches, r.time_gap) for r in got]
     assert normalized_rows(got) == brute_rollup(matches, durations)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rates=st.lists(st.one_of(st.none(), st.integers(0, 600)), min_size=1, max_size=40))
+def test_tiers_never_fall_as_rates_rise(spark, rates):
+    from decimal import Decimal
+
+    from strata.plans import banking
+    from strata.tables import SCHEMAS
+
+    day = dt.date(2024, 6, 28)
+    rows = [(day, i, None if r is None else Decimal(r) / 100, Decimal("1.00"), None) for i, r in enumerate(rates)]
+    tiered = banking.assign_tiers(banking.current_rates(spark.createDataFrame(rows, SCHEMAS["bank_balance_history"])))
+    pairs = sorted((r.x, r.tier) for r in tiered.collect() if r.x is not None)
+    assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
+    assert all(1 <= r.tier <= 10 for r in tiered.collect())
+    assert tiered.count() == len(rates)

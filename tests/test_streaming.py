@@ -91,3 +91,21 @@ def test_ingest_stream_drops_repeats_across_files_and_restarts_without_duplicate
     reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
     assert reasons == ["invalid status", "unknown subscription"]
     assert os.path.isdir(f"{clean}/_spark_metadata")
+
+
+def test_match_ingest_restart_keeps_each_distinct_usable_match_once(spark, scratch):
+    tracks = spark.createDataFrame([(1, 7, 200)], SCHEMAS["api_tracks"])
+    t = T0
+    a = [(1, 5, t, 10, 3), (1, 5, t, 10, 3), (2, 5, t, 10, 3), (1, 6, t, None, 3)]
+    b = [(1, 5, t, 10, 3), (1, 5, t + dt.timedelta(hours=5), 20, None)]
+    src, clean, quarantine, ck = f"{scratch}/src", f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck"
+    _write_files(spark, src, "api_matches_raw", [a])
+    for q in streams.start_match_ingest(spark, f"{src}/*", tracks, clean, quarantine, ck):
+        q.awaitTermination()
+    _write_files(spark, src, "api_matches_raw", [b], first=1)
+    for q in streams.start_match_ingest(spark, f"{src}/*", tracks, clean, quarantine, ck):
+        q.awaitTermination()
+    got = streams.read_clean(spark, clean, "api_matches_raw", "stream_date")
+    batch = loads.load_api_matches(spark.createDataFrame(a + b, SCHEMAS["api_matches_raw"]), tracks).clean
+    assert spark_rows(got) == spark_rows(batch)
+    assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["missing track offset", "unknown track"]
