@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the reports, and a DuckDB runner used to check them.
+"""Check SQL kept beside the reports, and a DuckDB runner that executes it.
 
 Each ``strata/plans/sql/<name>.sql`` states, in plain SQL over the raw
 tables, what report ``<name>`` returns.  It is an independent formulation

@@ -1,4 +1,4 @@
-"""Each report with reference SQL must return the same rows as DuckDB running that SQL.
+"""Each report with check SQL must return the same rows as DuckDB running that SQL.
 
 Runs over the regular sample tables and over the copy with nulls, repeated
 rows and repeated keys.
@@ -23,7 +23,7 @@ def _available(folder):
 
 @pytest.mark.parametrize("name", sql_names())
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_report_matches_reference_sql(spark, request, name, which):
+def test_report_matches_its_check_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     expected = run_duckdb(sql_text(name), folder, _available(folder))
     actual = getattr(jobs, name)(spark, folder)
