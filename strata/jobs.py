@@ -285,12 +285,16 @@ def _table_glob(folder: str, name: str) -> str:
 
 
 def message_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the hourly volume stream over the message table until caught up, then read its table."""
+    """Run the hourly volume stream over the message table until caught up, then read its table.
+
+    Buckets already closed by the watermark are also written to ``closed``.
+    """
     t = _tables(spark, folder)
     base = run_dir(spark, "message_volume_stream")
     q = streams.start_message_volume(spark, _table_glob(folder, "subscription_messages"), t.subscriptions,
                                      t.message_services, f"{base}/volume", f"{base}/checkpoint")
     q.awaitTermination()
+    streams.write_closed_buckets(spark, f"{base}/volume", f"{base}/closed", streams.watermark_of(q))
     return streams.read_message_volume(spark, f"{base}/volume")
 
 

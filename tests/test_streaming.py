@@ -45,8 +45,14 @@ def test_volume_stream_survives_restart_and_late_rows(spark, scratch):
     sink, ck = f"{scratch}/volume", f"{scratch}/ck"
     streams.start_message_volume(spark, f"{src}/*", subs, svc, sink, ck).awaitTermination()
     _write_files(spark, src, "subscription_messages", [second], first=1)
-    streams.start_message_volume(spark, f"{src}/*", subs, svc, sink, ck).awaitTermination()
+    q = streams.start_message_volume(spark, f"{src}/*", subs, svc, sink, ck)
+    q.awaitTermination()
     got = streams.read_message_volume(spark, sink)
+    mark = streams.watermark_of(q)
+    streams.write_closed_buckets(spark, sink, f"{scratch}/closed", mark)
+    closed = spark.read.parquet(f"{scratch}/closed")
+    # The latest row is 3000 minutes after the first; with a 4-day bound no bucket has closed yet.
+    assert mark is not None and closed.count() == 0
     all_rows = spark.createDataFrame(first + second, SCHEMAS["subscription_messages"])
     expected = services.message_volume(TableSet(subscription_messages=all_rows, subscriptions=subs,
                                                 message_services=svc), None)
@@ -109,3 +115,21 @@ def test_match_ingest_restart_keeps_each_distinct_usable_match_once(spark, scrat
     batch = loads.load_api_matches(spark.createDataFrame(a + b, SCHEMAS["api_matches_raw"]), tracks).clean
     assert spark_rows(got) == spark_rows(batch)
     assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["missing track offset", "unknown track"]
+
+
+def test_closed_bucket_table_holds_the_buckets_the_watermark_passed(spark, scratch):
+    subs, svc = _tables(spark)
+    rows = [_msg(1, 1, 0), _msg(2, 2, 5, status=5), _msg(3, 1, 70), _msg(4, 1, 200)]
+    src, sink, ck = f"{scratch}/src", f"{scratch}/volume", f"{scratch}/ck"
+    _write_files(spark, src, "subscription_messages", [rows])
+    q = streams.start_message_volume(spark, f"{src}/*", subs, svc, sink, ck, lateness="30 minutes")
+    q.awaitTermination()
+    mark = streams.watermark_of(q)
+    assert mark == "2024-02-01 12:50:00"
+    streams.write_closed_buckets(spark, sink, f"{scratch}/closed", mark)
+    closed = spark.read.parquet(f"{scratch}/closed")
+    expected = services.message_volume(TableSet(
+        subscription_messages=spark.createDataFrame(rows, SCHEMAS["subscription_messages"]),
+        subscriptions=subs, message_services=svc), None).where(F.col("time") < F.lit("2024-02-01 12:00:00").cast("timestamp_ntz"))
+    assert spark_rows(closed) == spark_rows(expected)
+    assert closed.count() == 3
