@@ -305,7 +305,7 @@ def status_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = streams.start_status_changes(spark, _table_glob(folder, "subscription_status_changes"),
                                      f"{base}/updates", f"{base}/checkpoint")
     q.awaitTermination()
-    return streams.read_current_status(spark, f"{base}/updates", t.subscriptions)
+    return streams.write_current_status(spark, f"{base}/updates", t.subscriptions, f"{base}/current")
 
 
 def message_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,8 @@ def test_status_stream_keeps_the_latest_change_whatever_the_arrival_order(spark,
     expected = subscribers.latest_status(subs, changes).select("id", "status", "status_changed_at")
     assert spark_rows(got) == spark_rows(expected)
     assert {r.id: r.status for r in got.collect()} == {1: 10, 2: 6, 3: None}
+    table = streams.write_current_status(spark, sink, subs, f"{scratch}/current")
+    assert spark_rows(table) == spark_rows(expected)
 
 
 def test_ingest_stream_drops_repeats_across_files_and_restarts_without_duplicates(spark, scratch):
