@@ -41,10 +41,9 @@ def lower_median(values: DataFrame, col: str) -> DataFrame:
     row per distinct value, not one per input row.
     """
     counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    total = values.agg(F.count(F.lit(1)).alias("n"))
     w = Window.orderBy(F.col(col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(F.lit(1))
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(w))
-              .withColumn("n", F.sum("_c").over(total)))
+    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).crossJoin(F.broadcast(total))
     target = F.ceil(F.col("n") / 2)
     return (ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target))
             .select("n", F.col(col).alias("median")))
