@@ -30,8 +30,9 @@ TREES = 20
 DEPTH = 8
 #: Following rows of a sorted order that a document is compared with.
 WINDOW = 64
-#: Signature values whose low bytes make the short sketch of the first search.
-SKETCH = 48
+#: Signature values whose low bytes make the short sketch of the first search, and how many standard
+#: deviations below its expected agreement a pair may lie and still be confirmed.
+SKETCH, DEVIATIONS = 48, 3.0
 ROWS_PER_PARTITION = 200_000
 MULTIPLIERS, OFFSETS = np.random.default_rng(7).integers(1, 2**63, (2, TREES * DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -61,23 +62,28 @@ def _signatures(size: int) -> Callable[[Pandas], Pandas]:
     return run
 
 
-def _neighbours(percent: int, spread: float, best_only: bool) -> Callable[[Pandas], Pandas]:
+def _neighbours(percent: int, values: int, best_only: bool) -> Callable[[Pandas], Pandas]:
     """Candidate pairs ``a``, ``b`` of one sorted order; rows without ``b`` name documents with further candidates."""
+    like = percent / 100
+    least = like - DEVIATIONS * np.sqrt(like * (1 - like) / values)
+
     def run(batches: Pandas) -> Pandas:
         rest = None
         for batch in batches:
             old = 0 if rest is None else len(rest)
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             rest = rows.iloc[-WINDOW:]
-            ids, component, tree = (rows[c].to_numpy() for c in ("id", "component", "tree"))
+            ids, component, tree, size = (rows[c].to_numpy() for c in ("id", "component", "tree", "n_shingles"))
             path = np.frombuffer(b"".join(rows["path"]), np.uint16).reshape(len(rows), DEPTH)[:, 0]
             sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-            least = percent / 100 - spread / np.sqrt(sketch.shape[1])
             found = []
             for step in range(1, min(WINDOW, len(rows) - 1) + 1):
                 left = np.arange(max(0, old - step), len(rows) - step)
                 right = left + step
                 left = left[(path[left] == path[right]) & (tree[left] == tree[right]) & (component[left] != component[right])]
+                # Sets of too unlike sizes can't be alike.
+                small, large = np.minimum(size[left], size[left + step]), np.maximum(size[left], size[left + step])
+                left = left[100 * small >= percent * large]
                 if len(left):
                     same = (sketch[left] == sketch[left + step]).mean(1)
                     left, same = left[same >= least], same[same >= least]
@@ -97,14 +103,14 @@ def _neighbours(percent: int, spread: float, best_only: bool) -> Callable[[Panda
     return run
 
 
-def _candidates(forest: DataFrame, n: int, percent: int, spread: float, best_only: bool) -> DataFrame:
-    """Neighbours in the sorted order of every tree.  ``forest``: id, component, signature, sketch."""
+def _candidates(forest: DataFrame, n: int, percent: int, values: int, best_only: bool) -> DataFrame:
+    """Neighbours in the sorted order of every tree.  ``forest``: id, n_shingles, component, signature, sketch."""
     rows = (forest.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-            .select("id", "component", "tree", "sketch", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path")))
+            .select("id", "n_shingles", "component", "tree", "sketch", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path")))
     # The id comes last in the order, so many equal paths still spread over partitions.
     order = ["tree", "path", "id"]
     ordered = rows.repartitionByRange(1 + n * TREES // ROWS_PER_PARTITION, *order).sortWithinPartitions(*order)
-    return ordered.mapInPandas(_neighbours(percent, spread, best_only), "a long, b long").distinct()
+    return ordered.mapInPandas(_neighbours(percent, values, best_only), "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -139,16 +145,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = texts.mapInPandas(_signatures(words), "id long, n_shingles long, members binary, signature binary, sketch binary").checkpoint()
     classes = (sets.where("signature is not null and id is not null").groupBy("members")
-               .agg(F.min("id").alias("id"), F.min("signature").alias("signature"), F.min("sketch").alias("sketch")).checkpoint())
+               .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"), F.min("sketch").alias("sketch")).checkpoint())
     n = classes.count()
 
-    first = _candidates(classes.withColumn("component", F.col("id")), n, percent, 4.0, best_only=True).checkpoint()
+    first = _candidates(classes.withColumn("component", F.col("id")), n, percent, SKETCH, best_only=True).checkpoint()
     links = _confirmed(first.where("b is not null"), texts, words, percent).checkpoint()
     groups = connected_components(links).checkpoint()
     crowded = (classes.join(first.where("b is null").select(F.col("a").alias("id")), "id")
                .join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "signature", F.col("signature").alias("sketch"), F.coalesce("component", "id").alias("component")).checkpoint())
-    second = _candidates(crowded, crowded.count(), percent, 7.0, best_only=False).checkpoint()
+               .select("id", "n_shingles", "signature", F.col("signature").alias("sketch"), F.coalesce("component", "id").alias("component")).checkpoint())
+    second = _candidates(crowded, crowded.count(), percent, TREES * DEPTH, best_only=False).checkpoint()
     more = _confirmed(second, texts, words, percent)
     groups = connected_components(links.union(more))
 
