@@ -32,7 +32,7 @@ DEPTH = 8
 WINDOW = 64
 #: Signature values whose low bytes make the short sketch of the first search, and how many standard
 #: deviations below its expected agreement a pair may lie and still be confirmed.
-SKETCH, DEVIATIONS = 48, 3.0
+SKETCH, DEVIATIONS = 48, 3.5
 ROWS_PER_PARTITION = 200_000
 MULTIPLIERS, OFFSETS = np.random.default_rng(7).integers(1, 2**63, (2, TREES * DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
