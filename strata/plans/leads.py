@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,13 +59,13 @@ def date_parts(submitted: Column) -> tuple[Column, Column, Column]:
 
 
 def name_parts(full: Column) -> tuple[Column, Column]:
-    """``(first name, surnames)``: text before the first space, and after it up to character 1,000.
+    """``(first name, surnames)``: text before the first space, and all text after it.
 
     A one-word name fills both.
     """
     first = F.substring_index(full, " ", 1)
     pos = F.instr(full, " ")
-    rest = F.when(pos > 0, F.substring(full, pos + 1, 1000 - pos)).otherwise(F.substring(full, 1, 1000))
+    rest = F.when(pos > 0, F.substring(full, pos + 1, F.length(full))).otherwise(full)
     return first, rest
 
 
@@ -86,7 +87,7 @@ def parse_header(line: str) -> list[str]:
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The header row of a sheet (one line read on the driver)."""
-    first = spark.read.text(path).limit(1).collect()
+    first = spark.read.text(path).where("trim(value) <> ''").limit(1).collect()
     return parse_header(first[0][0]) if first else []
 
 
@@ -96,12 +97,14 @@ def read_sheet(spark: SparkSession, path: str | Sequence[str], header: Sequence[
     Blank header columns are dropped and duplicate names rejected.  The
     reader's own column names stand in for the header by position, so
     columns bind to the given header even where the reader would rename them.
+    Cells may hold quotation marks, doubled as spreadsheets write them, and line
+    breaks; files with such cells can't be split, so keep large sheets in many files.
     """
     named = [h for h in header if h.strip() != ""]
     if len(set(named)) != len(named):
         raise ValueError(f"duplicate column names in {path}: {named}")
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(paths)
     positions = [i for i, h in enumerate(header) if h.strip() != ""]
     return df.select(*[F.col(f"`{df.columns[i]}`").alias(header[i]) for i in positions],
                      F.col("_metadata.file_path").alias("_file"))
@@ -113,7 +116,7 @@ def read_target_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """``(campaign, location)`` pairs in manifest order, up to the first blank campaign.
+    """``(campaign, location)`` pairs in manifest order; rows without a campaign are skipped.
 
     The manifest is a small control table with columns ``position,
     campaign, location``.
@@ -121,12 +124,7 @@ def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     rows = (spark.read.option("header", True).csv(path)
             .select(F.col("position").cast("int").alias("position"), "campaign", "location")
             .orderBy("position").collect())
-    out = []
-    for r in rows:
-        if r.campaign is None or r.campaign.strip() == "":
-            break
-        out.append((r.campaign, r.location))
-    return out
+    return [(r.campaign, r.location) for r in rows if r.campaign and r.campaign.strip()]
 
 
 def tag_and_align(sheet: DataFrame, campaign: str | Column, target: Sequence[str]) -> DataFrame:
@@ -157,24 +155,35 @@ def stack_sources(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out.fillna("")
 
 
-def _needle(location: str) -> str:
-    """What a scanned file path contains when the file belongs to ``location``.
+SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
-    The ``file:`` scheme is dropped; a folder location gets a trailing slash
-    so that ``/x/sheet1`` does not also claim the files of ``/x/sheet10``.
-    """
-    for prefix in ("file://", "file:"):
-        if location.startswith(prefix):
-            location = location[len(prefix):]
-            break
-    return location if location.lower().endswith(".csv") else location.rstrip("/") + "/"
+
+def _plain_path(location: str) -> str:
+    """A location's path without scheme, host and trailing slash."""
+    return re.sub("/+", "/", re.sub(SCHEME, "", location)).rstrip("/")
+
+
+def tag_sources(sheet: DataFrame, sources: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add ``_campaign``: that of the manifest entry that names the row's file or the folder it lies in."""
+    campaigns: dict[str, str] = {}
+    for campaign, location in sources:
+        campaigns.setdefault(_plain_path(location), campaign)
+    listed = sheet.sparkSession.createDataFrame(list(campaigns.items()), "_location string, _campaign string")
+    # The reader reports paths percent-encoded, with a plus sign for itself.
+    path = F.url_decode(F.replace(F.regexp_replace("_file", SCHEME, ""), F.lit("+"), F.lit("%2B")))
+    by_file = listed.toDF("_path", "_of_file")
+    by_folder = listed.toDF("_folder", "_of_folder")
+    rows = sheet.withColumn("_path", path).withColumn("_folder", F.regexp_replace("_path", "/[^/]*$", ""))
+    return (rows.join(by_file, "_path", "left").join(by_folder, "_folder", "left")
+            .withColumn("_campaign", F.coalesce("_of_file", "_of_folder"))
+            .drop("_path", "_folder", "_of_file", "_of_folder"))
 
 
 def read_sources(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> list[tuple[list[str], DataFrame]]:
     """Read the manifest's sheets with one CSV scan per distinct header.
 
     Each row gets ``_campaign`` from the manifest entry whose location holds
-    the scanned file.  Returns ``(header, rows)`` per header group; headers
+    its file.  Returns ``(header, rows)`` per header group; headers
     are validated here, before anything is written.
     """
     groups: dict[tuple[str, ...], list[tuple[str, str]]] = {}
@@ -182,13 +191,8 @@ def read_sources(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> lis
         groups.setdefault(tuple(read_header(spark, location)), []).append((campaign, location))
     out = []
     for header, members in groups.items():
-        locations = [loc for _, loc in members]
-        sheet = read_sheet(spark, locations, list(header))
-        path = F.col("_file")
-        campaign = F.lit(None).cast("string")
-        for name, loc in reversed(members):
-            campaign = F.when(F.instr(path, _needle(loc)) > 0, F.lit(name)).otherwise(campaign)
-        out.append((list(header), sheet.withColumn("_campaign", campaign)))
+        sheet = read_sheet(spark, [location for _, location in members], list(header))
+        out.append((list(header), tag_sources(sheet, members)))
     return out
 
 
