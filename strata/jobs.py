@@ -12,13 +12,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.plans import airplay, alerts, banking, campaigns, checks, churn, loads, services, subscribers
 from strata.sources import store
-from strata.session import configure, run_dir
+from strata.session import configure
 from strata.streaming import jobs as streams
 from strata.tables import RAW_TABLES, SCHEMAS, TableSet
 
 # Reporting month and account of the default monthly run.
 REPORT_PERIOD = ("2024-02-01 00:00:00", "2024-02-29 23:59:59")
 REPORT_ACCOUNT = 12
+# First and last month of the balance pivot.
+PIVOT_MONTHS = ("2023-01", "2024-06")
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -50,8 +52,8 @@ def service_snapshot(spark: SparkSession, folder: str, period=REPORT_PERIOD, acc
     return services.service_snapshot(_tables(spark, folder), period, account_id)
 
 
-def service_period(spark: SparkSession, folder: str, period=REPORT_PERIOD) -> DataFrame:
-    return services.service_period(_tables(spark, folder), period)
+def service_period(spark: SparkSession, folder: str, period=REPORT_PERIOD, currency: str = "USD") -> DataFrame:
+    return services.service_period(_tables(spark, folder), period, currency)
 
 
 def service_lifetime(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,12 +117,12 @@ def _balances(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder).bank_balance_history
 
 
-def rate_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return banking.rate_tiers(_balances(spark, folder))
+def rate_tiers(spark: SparkSession, folder: str, multipliers=banking.TIER_MULTIPLIERS, step=banking.TIER_STEP) -> DataFrame:
+    return banking.rate_tiers(_balances(spark, folder), multipliers, step)
 
 
-def rate_tiers_indented(spark: SparkSession, folder: str) -> DataFrame:
-    return banking.rate_tiers_indented(_balances(spark, folder))
+def rate_tiers_indented(spark: SparkSession, folder: str, multipliers=banking.TIER_MULTIPLIERS, step=banking.TIER_STEP) -> DataFrame:
+    return banking.rate_tiers_indented(_balances(spark, folder), multipliers, step)
 
 
 def rate_dispersion_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,9 +159,8 @@ def bank_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
     return banking.balance_changes(_balances(spark, folder))
 
 
-def bank_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    balances = _balances(spark, folder)
-    return banking.balance_pivot(balances, banking.span_months(balances))
+def bank_pivot(spark: SparkSession, folder: str, months=PIVOT_MONTHS) -> DataFrame:
+    return banking.balance_pivot(_balances(spark, folder), banking.month_columns(*months))
 
 
 def _load(spark: SparkSession, folder: str, name: str, result, partition_by: list[str], raw: str,
@@ -290,7 +291,7 @@ def message_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     Buckets already closed by the watermark are also written to ``closed``.
     """
     t = _tables(spark, folder)
-    base = run_dir(spark, "message_volume_stream")
+    base = store.table_dir(spark, "message_volume_stream", folder)
     q = streams.start_message_volume(spark, _table_glob(folder, "subscription_messages"), t.subscriptions,
                                      t.message_services, f"{base}/volume", f"{base}/checkpoint")
     q.awaitTermination()
@@ -301,7 +302,7 @@ def message_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
 def status_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the status upsert stream over the change log until caught up, then read current status."""
     t = _tables(spark, folder)
-    base = run_dir(spark, "status_change_stream")
+    base = store.table_dir(spark, "status_change_stream", folder)
     q = streams.start_status_changes(spark, _table_glob(folder, "subscription_status_changes"),
                                      f"{base}/updates", f"{base}/checkpoint")
     q.awaitTermination()
@@ -311,7 +312,7 @@ def status_change_stream(spark: SparkSession, folder: str) -> DataFrame:
 def message_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the message export as a stream into the clean table and read it back."""
     t = _tables(spark, folder)
-    base = run_dir(spark, "message_ingest_stream")
+    base = store.table_dir(spark, "message_ingest_stream", folder)
     for q in streams.start_message_ingest(spark, _table_glob(folder, "subscription_messages"), t.subscriptions,
                                           f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint"):
         q.awaitTermination()
@@ -321,7 +322,7 @@ def message_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def match_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest raw matches as a stream into the clean match table and read it back."""
     t = _tables(spark, folder)
-    base = run_dir(spark, "match_ingest_stream")
+    base = store.table_dir(spark, "match_ingest_stream", folder)
     for q in streams.start_match_ingest(spark, _table_glob(folder, "api_matches_raw"), t.api_tracks,
                                         f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint"):
         q.awaitTermination()

@@ -21,7 +21,7 @@ METRICS = ("new_subscribers", "unsubscribes", "attempted")
 
 
 def volume_anomaly_alerts(t: TableSet, baseline_days: int = 14, threshold: float = 3.0,
-                          min_history: int = 7, min_volume: int = 5) -> DataFrame:
+                          min_history: int = 7, min_volume: int = 5, min_deviation: float = 1.0) -> DataFrame:
     series = service_daily_series(t).select("service_id", "day", *METRICS)
     span = series.groupBy("service_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     calendar = span.select("service_id", F.explode(F.sequence("_lo", "_hi")).alias("day"))
@@ -32,8 +32,9 @@ def volume_anomaly_alerts(t: TableSet, baseline_days: int = 14, threshold: float
     scored = (long.withColumn("baseline_mean", F.avg("value").over(w))
               .withColumn("baseline_stddev", F.stddev_pop("value").over(w))
               .withColumn("history_days", F.count(F.lit(1)).over(w)))
-    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_stddev")
-    flagged = scored.withColumn("z_score", F.when(F.col("baseline_stddev") > 0, z))
+    z = (F.col("value") - F.col("baseline_mean")) / F.greatest("baseline_stddev", F.lit(min_deviation))
+    # A flat baseline has no deviation of its own; the floor lets departures from it count.
+    flagged = scored.withColumn("z_score", z)
     hit = ((F.col("history_days") >= min_history) & (F.abs(F.col("z_score")) >= threshold)
            & (F.greatest(F.col("value"), F.col("baseline_mean")) >= min_volume))
     return (flagged.where(hit)

@@ -55,18 +55,19 @@ def rate_statistics(rates: DataFrame) -> DataFrame:
     return lower_median(rates, "x").withColumnRenamed("n", "banks").crossJoin(spread)
 
 
-def tier_cuts(stats: DataFrame) -> list[Column]:
+def tier_cuts(stats: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS, step: int = TIER_STEP) -> list[Column]:
+    """Nine cuts from four multiples of the deviation, largest first, rounded to ``step`` basis points."""
     m, s = F.col("median"), F.col("stddev")
-    below = [m - quantize(F.lit(k) * s, TIER_STEP).cast(BPS) for k in TIER_MULTIPLIERS]
-    middle = [quantize(m, TIER_STEP).cast(BPS)]
-    above = [m + quantize(F.lit(k) * s, TIER_STEP).cast(BPS) for k in reversed(TIER_MULTIPLIERS)]
+    below = [m - quantize(F.lit(k) * s, step).cast(BPS) for k in multipliers]
+    middle = [quantize(m, step).cast(BPS)]
+    above = [m + quantize(F.lit(k) * s, step).cast(BPS) for k in reversed(multipliers)]
     return below + middle + above
 
 
-def assign_tiers(rates: DataFrame) -> DataFrame:
+def assign_tiers(rates: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS, step: int = TIER_STEP) -> DataFrame:
     """Add ``tier`` 1..10: the first cut above ``x``, else 10 (also for a NULL ``x``)."""
     stats = rate_statistics(rates)
-    cuts = tier_cuts(stats)
+    cuts = tier_cuts(stats, multipliers, step)
     tier = F.lit(10)
     for i in reversed(range(len(cuts))):
         tier = F.when(F.col("x") < F.col(f"_cut{i}"), F.lit(i + 1)).otherwise(tier)
@@ -89,8 +90,8 @@ def _range_text(tier: Column, lo: Column, hi: Column) -> Column:
             .otherwise(F.concat(lo_t, F.lit(" to "), hi_t, F.lit(" bps"))))
 
 
-def _tier_labels(balances: DataFrame, prefix) -> DataFrame:
-    tiered = assign_tiers(current_rates(balances))
+def _tier_labels(balances: DataFrame, prefix, multipliers: Sequence[float], step: int) -> DataFrame:
+    tiered = assign_tiers(current_rates(balances), multipliers, step)
     bounds = tier_bounds(tiered)
     labelled = tiered.join(F.broadcast(bounds), "tier")
     text = _range_text(F.col("tier"), F.col("floor_bps"), F.col("ceiling_bps"))
@@ -98,14 +99,14 @@ def _tier_labels(balances: DataFrame, prefix) -> DataFrame:
     return labelled.select("fdiccert", F.col("x").alias("max_rate_bps"), name.alias("bucket_name"))
 
 
-def rate_tiers(balances: DataFrame) -> DataFrame:
+def rate_tiers(balances: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS, step: int = TIER_STEP) -> DataFrame:
     """Each bank's best current rate in bps and its tier label, e.g. ``03.) 40 to 44 bps``."""
-    return _tier_labels(balances, lambda t: F.concat(F.lpad(t.cast("string"), 2, "0"), F.lit(".) ")))
+    return _tier_labels(balances, lambda t: F.concat(F.lpad(t.cast("string"), 2, "0"), F.lit(".) ")), multipliers, step)
 
 
-def rate_tiers_indented(balances: DataFrame) -> DataFrame:
+def rate_tiers_indented(balances: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS, step: int = TIER_STEP) -> DataFrame:
     """The same tiers with ``10 - tier`` leading tabs, so a text sort lists tier 10 first."""
-    return _tier_labels(balances, lambda t: F.repeat(F.lit("\t"), 10 - t))
+    return _tier_labels(balances, lambda t: F.repeat(F.lit("\t"), 10 - t), multipliers, step)
 
 
 def rate_dispersion_stats(balances: DataFrame) -> DataFrame:
@@ -205,12 +206,6 @@ def balance_pivot(balances: DataFrame, months: Sequence[tuple[str, str]]) -> Dat
     return pivoted.select("fdiccert", *[F.col(f"`{m}`").cast(BALANCE).alias(name) for m, name in months])
 
 
-def span_months(balances: DataFrame) -> list[tuple[str, str]]:
-    """The months from the first to the last posting date (one small aggregate row)."""
-    lo, hi = balances.agg(F.min("postingdate"), F.max("postingdate")).first()
-    return month_columns(lo.isoformat(), hi.isoformat())
-
-
 # ---------------------------------------------------------------- filings
 
 def latest_filings(filings: DataFrame, columns: Sequence[str]) -> DataFrame:

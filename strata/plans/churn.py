@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,15 +68,15 @@ def churn_model() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="network", outputCol="network_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["network_ix"], outputCols=["network_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC + ["network_vec"], outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
+        VectorAssembler(inputCols=NUMERIC + ["network_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
 
 
 def churn_score(t: TableSet) -> DataFrame:
     """``id, churn_score``: probability of having churned, trained on labelled even ids."""
-    features = churn_features(t)
+    # One row per subscription, read by every fitting step and by scoring.
+    features = churn_features(t).checkpoint()
     train = features.where(F.col("label").isNotNull() & (F.pmod(F.col("id"), F.lit(2)) == 0))
     model = churn_model().fit(train)
     scored = model.transform(features)

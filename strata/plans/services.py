@@ -136,18 +136,22 @@ def service_snapshot(t: TableSet, period: Period, account_id: int) -> DataFrame:
     )
 
 
-def service_period(t: TableSet, period: Period) -> DataFrame:
+# The message column that holds a charge in each currency.
+CHARGE_COLUMNS = {"USD": "cost", "GBP": "gbp_cost", "EUR": "eur_cost", "local": "local_currency_cost"}
+
+
+def service_period(t: TableSet, period: Period, currency: str = "USD") -> DataFrame:
     """New subscribers, unsubscribes and billing delivery per service over a period.
 
     One row per service of the services table with a billing message
     created in the period.
     ``failed`` is attempted minus successful; ``unsubscribes`` counts
-    distinct status-change ids moving to 10 or 99 in the period.
+    distinct status-change ids moving to 10 or 99 in the period.  ``revenue`` is in ``currency``.
     """
     billing = t.subscription_messages.where(in_period("created_at", period) & _is_billing())
     per_sub = per_subscription(billing, {"attempted": F.count(F.lit(1)),
                                          "successful": count_if(_is_success()),
-                                         "revenue": sum_if(_is_success(), "cost")})
+                                         "revenue": sum_if(_is_success(), CHARGE_COLUMNS[currency])})
     billed = (to_service(per_sub, t.subscriptions).groupBy("service_id")
               .agg(F.sum("attempted").alias("attempted"), F.sum("successful").alias("successful"),
                    F.sum("revenue").alias("revenue")))

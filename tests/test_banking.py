@@ -72,6 +72,6 @@ def test_pivot_has_one_column_per_month_with_nulls_for_missing_days(spark):
     rows = [(dt.date(2024, 1, 31), 1, None, D("5.00"), None), (dt.date(2024, 1, 31), 1, None, D("5.00"), None),
             (dt.date(2024, 3, 29), 2, None, D("1.00"), None), (dt.date(2024, 3, 28), 1, None, D("9.00"), None)]
     df = spark.createDataFrame(rows, SCHEMAS["bank_balance_history"])
-    got = {r.fdiccert: tuple(r)[1:] for r in banking.balance_pivot(df, banking.span_months(df)).collect()}
+    got = {r.fdiccert: tuple(r)[1:] for r in banking.balance_pivot(df, banking.month_columns("2024-01", "2024-03")).collect()}
     assert got == {1: (D("10.00"), None, None), 2: (None, None, D("1.00"))}
-    assert banking.balance_pivot(df, banking.span_months(df)).columns == ["fdiccert", "m2024_01", "m2024_02", "m2024_03"]
+    assert banking.balance_pivot(df, banking.month_columns("2024-01", "2024-03")).columns == ["fdiccert", "m2024_01", "m2024_02", "m2024_03"]
