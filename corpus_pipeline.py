@@ -43,8 +43,10 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights; rows of one id are taken alike."""
     copies = mix_sources(docs).where("doc_id is not null and copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    chosen = docs.join(copies, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    return chosen.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    same = F.col("d.doc_id") == F.col("c.doc_id")
+    # Whole rows are repeated as structs, so no helper column can clash with one of the documents.
+    repeated = F.array_repeat(F.struct("d.*"), F.coalesce("c.copies", F.lit(1)))
+    return docs.alias("d").join(copies.alias("c"), same, "left").select(F.inline(repeated))
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
