@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from strata.operators.spread import spread_left_join
 from strata.plans import loads, services, subscribers
 from strata.streaming import jobs as streams
 from strata.tables import SCHEMAS, TableSet
@@ -135,3 +136,21 @@ def test_closed_bucket_table_holds_the_buckets_the_watermark_passed(spark, scrat
         subscriptions=subs, message_services=svc), None).where(F.col("time") < F.lit("2024-02-01 12:00:00").cast("timestamp_ntz"))
     assert spark_rows(closed) == spark_rows(expected)
     assert closed.count() == 3
+
+
+def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("key"), F.col("id").alias("at"))
+    rows = rows.union(spark.createDataFrame([(None, 1), (2, None)], "key long, at long"))
+    lookup = spark.createDataFrame([(1, "a"), (20, "b"), (None, "c")], "key long, name string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = spread_left_join(rows, lookup, "key", by="at")
+        assert joined.exceptAll(rows.join(lookup, "key", "left")).count() == 0 and joined.count() == rows.count()
+        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 0.5 * 20_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
