@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and 128-bit hash of distinct links, whatever their order: equal ones mean equal links."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to")), F.bit_xor(F.xxhash64("to", "node"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node: columns ``node``, ``component``.
 
@@ -19,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).where("node > to").distinct()
     links = links.checkpoint()
+    before = _fingerprint(links)
     while True:
         both = links.union(links.select("to", "node").toDF("node", "to"))
         nearest = both.groupBy("node").agg(F.least("node", F.min("to")).alias("low"))
@@ -29,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (joined.select("node", F.col("low").alias("to"))
                  .union(joined.where("to > low").select(F.col("to").alias("node"), F.col("low").alias("to")))
                  .distinct().checkpoint())
-        changed = links.exceptAll(small).limit(1).count() + small.exceptAll(links).limit(1).count()
-        links = small
-        if not changed:
+        links, now = small, _fingerprint(small)
+        if now == before:
             break
+        before = now
     member = links.select("node", F.col("to").alias("component"))
     return member.union(links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
