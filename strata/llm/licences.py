@@ -1,8 +1,8 @@
 """Finding licences in texts by their sentences.
 
-Each sentence is normalised and looked up among known licence sentences.  The ids found in a text, in
-order, are then matched against the rules: a rule is the ordered ids of a licence notice or of
-the characteristic sentences of a licence text.
+The standard texts and notices are cut into sentences and normalised in the same way as the texts searched.  The
+known sentences found in a text, in order, are then matched against the rules: a rule names the notices, or the
+characteristic passages of a licence text, whose sentences must follow each other.
 """
 
 from __future__ import annotations
@@ -16,41 +16,60 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import in_small_batches
 
-#: Sentences of public licences and of the usual notices that name them.
+#: Passages of public licences and of the usual notices that name them, each in full.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
-    "apache-terms": "you may not use this file except in compliance with the License",
-    "apache-as-is": "distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
+    "apache-header": """Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.""",
+    "apache-header-begin": 'Licensed under the Apache License, Version 2.0 (the "License")',
+    "apache-as-is": """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "apache-title": "Apache License Version 2.0, January 2004",
     "mit-notice": "Released under the MIT License",
     "mit-notice-2": "Licensed under the MIT License",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "mit-grant": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+        merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions""",
     "mit-keep": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "isc-grant": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies.""",
+    "isc-grant-2": """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies.""",
     "bsd-redistribute": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-endorse-2": "Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or at your option any later version",
-    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "gpl2-free": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+        as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "gpl3-free": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl2-title": "Mozilla Public License Version 2.0",
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc0": "Licensed under CC0 1.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
-#: Ordered sentence ids of each rule; a licence may have several.
+#: Ordered passages of each rule; a licence may have several.  A licence's own text ends with the notice to use, hence the rules with a title.
 RULES = [
-    ("Apache-2.0", ["apache-notice", "apache-terms", "apache-as-is"]), ("Apache-2.0", ["apache-notice"]),
+    ("Apache-2.0", ["apache-title", "apache-header", "apache-as-is"]), ("Apache-2.0", ["apache-title"]),
+    ("Apache-2.0", ["apache-header", "apache-as-is"]), ("Apache-2.0", ["apache-header-begin"]), ("Apache-2.0", ["apache-notice"]),
     ("MIT", ["mit-grant", "mit-keep"]), ("MIT", ["mit-notice"]), ("MIT", ["mit-notice-2"]),
-    ("ISC", ["isc-grant"]),
-    ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse"]), ("BSD-2-Clause", ["bsd-redistribute"]),
-    ("GPL-2.0", ["gpl2-notice"]), ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl-free"]),
-    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]), ("ISC", ["isc-grant-2"]),
+    ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse"]), ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse-2"]), ("BSD-2-Clause", ["bsd-redistribute"]),
+    ("GPL-2.0", ["gpl2-title", "gpl2-free"]), ("GPL-2.0", ["gpl2-title"]), ("GPL-2.0", ["gpl2-notice"]), ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("GPL-3.0", ["gpl3-title", "gpl3-free"]), ("GPL-3.0", ["gpl3-title"]), ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl3-free"]),
+    ("MPL-2.0", ["mpl2-title", "mpl2-notice"]), ("MPL-2.0", ["mpl2-title"]), ("MPL-2.0", ["mpl2-notice"]),
     ("CC-BY-4.0", ["cc-by"]), ("CC-BY-SA-4.0", ["cc-by-sa"]), ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC0-1.0", ["cc0"]),
     ("Unlicense", ["unlicense"]),
 ]
-#: A sentence ends at a sign followed by white space, or at an empty line.
-END = re.compile(r"[.;:!?]+(?=\s|$)|\n\s*\n")
+#: A sentence ends at a sign followed by white space (but not in "v. 2.0"), or at a line without letters or digits.
+END = re.compile(r"(?<!\bv)[.;:!?]+(?=\s|$)|\n[^\w\n]*(?=\n)")
 NOISE = re.compile(r"[^a-z0-9]+")
 
 
@@ -59,35 +78,54 @@ def normalised(sentence: str) -> str:
     return NOISE.sub(" ", sentence.lower()).strip()
 
 
+def sentences(text: str) -> Iterator[tuple[int, int]]:
+    """Offsets of the text's sentences, without the signs that end them."""
+    start = 0
+    for m in END.finditer(text):
+        yield start, m.start()
+        start = m.end()
+    yield start, len(text)
+
+
 class LicenceScanner:
-    def __init__(self, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[tuple[str, Sequence[str]]] = RULES):
-        self.ids = {normalised(text): name for name, text in sentences.items()}
+    def __init__(self, passages: Mapping[str, str] = SENTENCES, rules: Sequence[tuple[str, Sequence[str]]] = RULES):
+        parts = {name: [x for a, b in sentences(text) if (x := normalised(text[a:b]))] for name, text in passages.items()}
         #: Longer rules first, so that a full text isn't taken for the shorter notice it begins with.
-        self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
-        # The longest word of each sentence tells quickly that a text has none of them.
-        self.hint = re.compile("|".join(sorted({max(text.split(), key=len) for text in self.ids})))
-
-    def sentence_ids(self, text: str) -> list[tuple[str, int, int]]:
+        self.rules = sorted(((licence, [x for name in rule for x in parts[name]]) for licence, rule in rules), key=lambda rule: -len(rule[1]))
+        self.known = {x for _, rule in self.rules for x in rule}
+        #: All beginnings of known sentences, by whole words.
+        self.begun = {x[:m.start()] for x in self.known for m in re.finditer(" |$", x)}
+        # The longest word of each rule tells quickly that a text can't meet any.
+        self.hint = re.compile("|".join(sorted({max(" ".join(rule).split(), key=len) for _, rule in self.rules})))
+
+    def known_sentences(self, text: str) -> list[tuple[str, int, int]]:
         """Known sentences of the text in order, with their offsets.
 
-        A licence line may follow text without a full stop, so single lines are looked up as well as sentences.
+        A notice may follow or precede other lines without a full stop, so a sentence's runs of whole lines are looked up, the longest first.
         """
         if not self.hint.search(text.lower()):
             return []
-        found = {}
-        for ends in (END, re.compile("\n")):
-            start = 0
-            for end, after in [*(m.span() for m in ends.finditer(text)), (len(text), len(text))]:
-                part = text[start:end]
-                name = self.ids.get(normalised(part))
-                if name:
-                    found.setdefault(start + len(part) - len(part.lstrip()), (name, end))
-                start = after
-        return [(name, start, end) for start, (name, end) in sorted(found.items())]
+        found = []
+        for start, end in sentences(text):
+            lines = [(start + m.start(), start + m.end(), x) for m in re.finditer(r"[^\n]+", text[start:end]) if (x := normalised(m.group()))]
+            at = 0
+            while at < len(lines):
+                run, best, after = "", None, at + 1
+                for i in range(at, len(lines)):
+                    run = f"{run} {lines[i][2]}".strip()
+                    if run not in self.begun:
+                        break
+                    if run in self.known:
+                        first = text[lines[at][0]:lines[at][1]]
+                        best, after = (run, lines[at][0] + len(first) - len(first.lstrip()), lines[i][1]), i + 1
+                if best:
+                    found.append(best)
+                at = after
+        return found
 
     def licences(self, text: str) -> list[tuple[str, int, int]]:
         """Licences of the text with the offsets of their first and last sentence; each sentence serves one rule."""
-        found = self.sentence_ids(text)
+        found = self.known_sentences(text)
         out = []
         for licence, rule in self.rules:
             while True:

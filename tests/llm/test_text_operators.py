@@ -156,6 +156,58 @@ def test_licences_are_found_in_order(spark, docs):
     assert all(r.licences == [] for r in scan_licences(docs).collect())
 
 
+#: The licences' own wording and line breaks; only the copyright holder is made up.
+STANDARD_TEXTS = {
+    "MIT": """MIT License
+
+Copyright (c) 2020 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "ISC": """Copyright (c) 2020 Ann Example
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "Apache-2.0": """# Copyright 2020 Ann Example
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+""",
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+""",
+}
+
+
+@pytest.mark.parametrize("licence", STANDARD_TEXTS)
+def test_standard_licence_texts_are_found_as_they_are_published(licence):
+    assert [name for name, _, _ in LicenceScanner().licences(STANDARD_TEXTS[licence])] == [licence]
+
+
 def test_empty_tables_give_empty_results(docs, model):
     none = docs.limit(0)
     machine = fit([], np.empty(0))
