@@ -75,3 +75,15 @@ def test_chunks_give_the_same_repair_as_the_whole(spark, monkeypatch):
     parts = [chat.summary(roles[i:i + 7]) for i in range(0, 60, 7)]
     assert cost(chat.cheapest_path([chat.STEPS[r][0] for r in roles], chat.START)) == min(chat.summary(roles)[chat.START])
     assert min(np.array(parts[0])[0]) >= 0 and len(render(spark, turns)[0].split("<|im_start|>")) == len(whole[0].split("<|im_start|>"))
+
+
+def test_chunks_are_bounded_by_rows_whatever_their_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CHUNK_TURNS", 7)
+    turns = [(conv, turn, 2 + i % 2, f"{i:03}") for conv, turn in ((None, 0), (1, 5), (2, None)) for i in range(100)]
+    rows = chat.numbered_turns(spark.createDataFrame(turns, "conv_id long, turn long, role int, text string")).collect()
+    for conv in (None, 1, 2):
+        own = sorted((r.number, r.chunk, r.role, r.text) for r in rows if r.conv_id == conv)
+        assert [r[:2] for r in own] == [(i, i // 7) for i in range(100)]
+        assert [r[2:] for r in own] == sorted(r[2:] for r in own)
+    text, actions = render(spark, [(None, 0, "user", f"{i:03}", "") for i in range(100)])
+    assert actions == ["keep"] + ["merge"] * 99 and text == "<|im_start|>user\n" + "\n".join(f"{i:03}" for i in range(100)) + "<|im_end|>\n"
