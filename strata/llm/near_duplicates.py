@@ -1,15 +1,12 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
-
-Every distinct shingle set gets a MinHash signature, cut into several trees.  Each tree
-is one sorted order of all signatures; documents that stand near each other in it share a
-long prefix and are candidates.  Sorting makes the depth adapt by itself: in a sparse region
-one common value brings two documents together, in a crowded one only long common prefixes do.
-Candidates whose signatures disagree are dropped, the rest are confirmed on their full sets.
-
-Crowded regions are searched twice.  First every document keeps only its best candidate per
-tree.  Members of regions that had more are searched again once the components are known,
-and then only pairs that would join two components are confirmed.  So a group of n near copies
-costs a multiple of n, not n squared.
+"""Near-duplicate documents by an exact join on their rarest shingles.
+
+Put all shingles in one order, rare ones first.  Two sets that are alike enough must share a shingle among the first
+few of each, so only documents that meet in the list of such a shingle are candidates, and every pair of them is one.
+Sizes and the places of the shared shingle rule out most pairs; the rest are confirmed on their full sets.
+
+Groups don't need all their pairs.  First only neighbours in each list are compared, which joins most members of a group.
+Once the components are known, all pairs that would join two components are compared.  So a group of n near copies costs
+about a multiple of n, and no link is lost.
 """
 
 from __future__ import annotations
@@ -26,106 +23,128 @@ from strata.llm.batches import in_small_batches
 from strata.llm.components import connected_components
 from strata.llm.shingles import alike, shingle_set
 
-TREES = 20
-DEPTH = 8
-#: Following rows of a sorted order that a document is compared with.
-WINDOW = 64
-#: Signature values whose low bytes make the short sketch of the first search, and how many standard
-#: deviations below its expected agreement a pair may lie and still be confirmed.
-SKETCH, DEVIATIONS = 48, 3.5
-ROWS_PER_PARTITION = 200_000
-MULTIPLIERS, OFFSETS = np.random.default_rng(7).integers(1, 2**63, (2, TREES * DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Texts from which common shingles are learnt, and how many are kept.  Any order of shingles finds all pairs; a good one is faster.
+SAMPLE_TEXTS, COMMON_SHINGLES = 2_000, 200_000
+#: Searches among neighbours before the one of all pairs, and the following rows compared in them.
+LINKING_ROUNDS, NEIGHBOURS = 2, 16
+PAIRS_PER_BATCH = 500_000
 
 Pandas = Iterator[pd.DataFrame]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """MinHash values of a set, as big-endian 16-bit numbers that sort as bytes."""
-    low = np.full(len(OFFSETS), np.iinfo(np.uint64).max)
-    for i in range(0, len(shingles), 2048):
-        low = np.minimum(low, (shingles[i:i + 2048, None] * MULTIPLIERS + OFFSETS).min(0))
-    return (low >> np.uint64(40)).astype(">u2")
+def _common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that several sampled texts share, and their counts."""
+    def shingles(batches: Pandas) -> Pandas:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"shingle": shingle_set(text, size).view(np.int64)})
+
+    every = max(1, texts.count() // SAMPLE_TEXTS)
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text").distinct()
+    rows = (sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 2")
+            .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toPandas())
+    found, counts = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.int64)
+    order = np.argsort(found)
+    return found[order], counts[order]
+
+
+def rarest(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles in the common order, as many as a set that is ``percent`` alike can't all lack."""
+    count = np.zeros(len(shingles), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        count = np.where(common[at] == shingles, counts[at], 0)
+    least = -(-percent * len(shingles) // 100)
+    return shingles[np.argsort(count, kind="stable")[:len(shingles) - least + 1]]
 
 
-def _signatures(size: int) -> Callable[[Pandas], Pandas]:
+def _measured(size: int, percent: int, common: np.ndarray, counts: np.ndarray) -> Callable[[Pandas], Pandas]:
     def run(batches: Pandas) -> Pandas:
         for batch in batches:
-            rows, known = [], {}
+            rows, known = [], set()
             for doc, text in zip(batch["id"], batch["text"]):
                 found = shingle_set(text, size)
                 key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                if len(found) and key not in known:
-                    values = signature(found)
-                    known[key] = values.tobytes(), values[:SKETCH * 3:3].astype(np.uint8).tobytes()
-                rows.append((doc, len(found), key, *known.get(key, (None, None))))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "members", "signature", "sketch"])
+                new = len(found) and not pd.isna(doc) and key not in known
+                if new:
+                    known.add(key)
+                rows.append((doc, len(found), key, rarest(found, percent, common, counts).tobytes() if new else None))
+            yield pd.DataFrame(rows, columns=["id", "n_shingles", "members", "rarest"])
     return run
 
 
-def _neighbours(percent: int, values: int, best_only: bool) -> Callable[[Pandas], Pandas]:
-    """Candidate pairs ``a``, ``b`` of one sorted order; rows without ``b`` name documents with further candidates."""
-    like = percent / 100
-    least = like - DEVIATIONS * np.sqrt(like * (1 - like) / values)
+def _listed(batches: Pandas) -> Pandas:
+    """One row per document and rare shingle, with the shingle's place in the document's order.
 
+    Forty bits of a shingle make smaller rows; where two shingles share them, pairs are added, never lost.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), 1000):
+            part = batch.iloc[start:start + 1000]
+            sizes = part["rarest"].str.len().to_numpy() // 8
+            at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            yield pd.DataFrame({"shingle": (np.frombuffer(b"".join(part["rarest"]), np.uint64) >> np.uint64(24)).astype(np.int64), "id": np.repeat(part["id"].to_numpy(), sizes),
+                                "n_shingles": np.repeat(part["n_shingles"].to_numpy(), sizes), "at": at})
+
+
+def _whole_lists(batches: Pandas) -> Pandas:
+    """Regroup sorted rows so that no shingle's list is cut."""
+    rest = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        shingle = batch["shingle"].to_numpy()
+        cut = int(np.searchsorted(shingle, shingle[-1]))
+        if rest and (cut or rest[-1]["shingle"].iloc[-1] != shingle[-1]):
+            yield pd.concat([*rest, batch.iloc[:cut]], ignore_index=True)
+            rest = []
+        elif cut:
+            yield batch.iloc[:cut]
+        rest.append(batch.iloc[cut:])
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+def _several(batches: Pandas) -> Pandas:
+    """Drop lists of one document."""
+    for rows in _whole_lists(batches):
+        same = np.r_[False, rows["shingle"].to_numpy()[1:] == rows["shingle"].to_numpy()[:-1], False]
+        yield rows[same[1:] | same[:-1]]
+
+
+def _candidates(percent: int, steps: int | None) -> Callable[[Pandas], Pandas]:
+    """Pairs of different components in each list that can be alike; ``steps`` bounds their distance, None takes all."""
     def run(batches: Pandas) -> Pandas:
-        rest = None
-        for batch in batches:
-            old = 0 if rest is None else len(rest)
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            rest = rows.iloc[-WINDOW:]
-            ids, component, tree, size = (rows[c].to_numpy() for c in ("id", "component", "tree", "n_shingles"))
-            path = np.frombuffer(b"".join(rows["path"]), np.uint16).reshape(len(rows), DEPTH)[:, 0]
-            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-            found = []
-            for step in range(1, min(WINDOW, len(rows) - 1) + 1):
-                left = np.arange(max(0, old - step), len(rows) - step)
+        for rows in _whole_lists(batches):
+            shingle, ids, component, size, at = (rows[c].to_numpy() for c in ("shingle", "id", "component", "n_shingles", "at"))
+            left, found, held = np.arange(len(rows)), [], 0
+            for step in range(1, min(len(rows), steps + 1 if steps else len(rows))):
+                left = left[left + step < len(rows)]
+                left = left[shingle[left] == shingle[left + step]]
+                if not len(left):
+                    break
                 right = left + step
-                left = left[(path[left] == path[right]) & (tree[left] == tree[right]) & (component[left] != component[right])]
-                # Sets of too unlike sizes can't be alike.
-                small, large = np.minimum(size[left], size[left + step]), np.maximum(size[left], size[left + step])
-                left = left[100 * small >= percent * large]
-                if len(left):
-                    same = (sketch[left] == sketch[left + step]).mean(1)
-                    left, same = left[same >= least], same[same >= least]
-                    found.append(np.stack([left, left + step, (same * 1e6).astype(np.int64)]))
-            if not found:
-                continue
-            left, right, same = np.concatenate(found, axis=1)
-            if not best_only:
-                yield pd.DataFrame({"a": ids[left], "b": ids[right]})
-                continue
-            order = np.lexsort((right, -same, left))
-            left, right = left[order], right[order]
-            best = np.r_[True, left[1:] != left[:-1]]
-            yield pd.DataFrame({"a": ids[left[best]], "b": pd.array(ids[right[best]], "Int64")})
-            further = np.unique(ids[np.r_[left[~best], right[~best]]])
-            yield pd.DataFrame({"a": further, "b": pd.array([None] * len(further), "Int64")})
+                # The sets share nothing before their first common shingle, so what follows it bounds what they share.
+                most = np.minimum(size[left] - at[left], size[right] - at[right])
+                fit = (component[left] != component[right]) & ((100 + percent) * most >= percent * (size[left] + size[right]))
+                a, b = ids[left[fit]], ids[right[fit]]
+                found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
+                held += len(a)
+                if held > PAIRS_PER_BATCH:
+                    yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"]).drop_duplicates()
+                    found, held = [], 0
+            if held:
+                yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"]).drop_duplicates()
     return run
 
 
-def _candidates(forest: DataFrame, n: int, percent: int, values: int, best_only: bool) -> DataFrame:
-    """Neighbours in the sorted order of every tree.  ``forest``: id, n_shingles, component, signature, sketch."""
-    rows = (forest.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-            .select("id", "n_shingles", "component", "tree", "sketch", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path")))
-    # The id comes last in the order, so many equal paths still spread over partitions.
-    order = ["tree", "path", "id"]
-    ordered = rows.repartitionByRange(1 + n * TREES // ROWS_PER_PARTITION, *order).sortWithinPartitions(*order)
-    return ordered.mapInPandas(_neighbours(percent, values, best_only), "a long, b long").distinct()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are alike."""
-    def members(batches: Pandas) -> Pandas:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "members": [shingle_set(x, size).tobytes() for x in batch["text"]]})
-
     def check(batches: Pandas) -> Pandas:
         for batch in batches:
             yield batch.loc[[alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                              for x, y in zip(batch["x"], batch["y"])], ["a", "b"]]
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(named, "id").dropDuplicates(["id"]).mapInPandas(members, "id long, members binary").checkpoint()
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
             .mapInPandas(check, "a long, b long"))
@@ -142,21 +161,28 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     stay alone.  A row without id is alone and kept, its component is null.  Rows that repeat an id are
     returned as often as they come.  An empty table gives an empty result.
     """
+    def members(batches: Pandas) -> Pandas:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "members": [shingle_set(x, words).tobytes() for x in batch["text"]]})
+
     texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = texts.mapInPandas(_signatures(words), "id long, n_shingles long, members binary, signature binary, sketch binary").checkpoint()
-    classes = (sets.where("signature is not null and id is not null").groupBy("members")
-               .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"), F.min("sketch").alias("sketch")).checkpoint())
-    n = classes.count()
-
-    first = _candidates(classes.withColumn("component", F.col("id")), n, percent, SKETCH, best_only=True).checkpoint()
-    links = _confirmed(first.where("b is not null"), texts, words, percent).checkpoint()
-    groups = connected_components(links).checkpoint()
-    crowded = (classes.join(first.where("b is null").select(F.col("a").alias("id")), "id")
-               .join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "n_shingles", "signature", F.col("signature").alias("sketch"), F.coalesce("component", "id").alias("component")).checkpoint())
-    second = _candidates(crowded, crowded.count(), percent, TREES * DEPTH, best_only=False).checkpoint()
-    more = _confirmed(second, texts, words, percent)
-    groups = connected_components(links.union(more))
+    sets = texts.mapInPandas(_measured(words, percent, *_common_shingles(texts, words)), "id long, n_shingles long, members binary, rarest binary").checkpoint()
+    by_set = sets.where("n_shingles > 0 and id is not null").groupBy("members")
+    classes = by_set.agg(F.min("id").alias("id"))
+    lists = (by_set.agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.max("rarest").alias("rarest"))
+             .select("id", "n_shingles", "rarest").mapInPandas(_listed, "shingle long, id long, n_shingles long, at long")
+             .repartition("shingle").sortWithinPartitions("shingle").mapInPandas(_several, "shingle long, id long, n_shingles long, at long").checkpoint())
+    full = texts.join(lists.select("id").distinct(), "id").dropDuplicates(["id"]).mapInPandas(members, "id long, members binary").checkpoint()
+
+    links = groups = None
+    for steps in [NEIGHBOURS] * LINKING_ROUNDS + [None]:
+        placed = (lists.withColumn("component", F.col("id")) if groups is None else
+                  lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+        pairs = (placed.repartition("shingle").sortWithinPartitions("shingle", "component", "id")
+                 .mapInPandas(_candidates(percent, steps), "a long, b long").distinct())
+        more = _confirmed(pairs, full, percent).checkpoint()
+        links = more if links is None else links.union(more)
+        groups = connected_components(links).checkpoint()
 
     of_class = (classes.select("members", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
                 .select("members", F.coalesce("component", "id").alias("component")))

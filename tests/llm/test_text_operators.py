@@ -55,6 +55,16 @@ def test_duplicate_groups_equal_a_comparison_of_all_pairs(docs):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def family(n):
+    """Texts of 100 words that are 77% alike; each two neighbours share two words more, which makes them 80.2% alike."""
+    return [(i, " ".join([*WORDS[:87], f"p{i // 2}", f"q{i // 2}", *(f"own{i}x{k}" for k in range(11))])) for i in range(n)]
+
+
+def test_every_link_in_a_large_family_of_similar_texts_is_found(spark):
+    got = near_duplicates(spark.createDataFrame(family(3000), "doc_id long, text string"), words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(3000)}
+
+
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
