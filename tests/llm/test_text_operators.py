@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.licences import SENTENCES, LicenceScanner, scan_licences
 from strata.llm.mixing import mix_sources, subset_counts
-from strata.llm.near_duplicates import near_duplicates
+from strata.llm.near_duplicates import near_duplicates, rarest
 from strata.llm.personal_data import find_personal_data, mask_personal_data, span_digest
 from strata.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from strata.llm.quality import FACTORS, SIZE, FactorisationMachine, features, fit, score_quality, train_quality
@@ -65,6 +65,16 @@ def test_every_link_in_a_large_family_of_similar_texts_is_found(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(3000)}
 
 
+def test_no_pair_at_the_very_threshold_is_missed():
+    rng = np.random.default_rng(9)
+    for _ in range(5000):
+        members = np.unique(rng.integers(0, 2**63, 100, dtype=np.uint64))
+        a, b = (np.sort(np.r_[members[:80], own]) for own in (members[80:90], members[90:]))
+        common = np.sort(rng.choice(members, 60, replace=False))
+        first, second = (rarest(x, 80, common, np.arange(60) % 7) for x in (a, b))
+        assert alike(a, b, 80) and np.intersect1d(first, second).size
+
+
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
