@@ -116,15 +116,24 @@ def span_digest(found: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """The same rows and columns with each span replaced by its kind in brackets; where spans overlap, the first one counts."""
+    """The same rows and columns with each span replaced by its kind in brackets; overlapping spans are replaced as one, by the longest one's kind."""
     text = F.col(text_col)
     spans = F.array_sort(F.transform(F.concat(*[spans_of(text, kind) for kind in KINDS]), lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def step(so_far: Column, span: Column) -> Column:
-        kept = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.when(span["start"] < so_far["at"], so_far).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(so_far["text"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]")).alias("text")))
+    def closed(so_far: Column) -> Column:
+        """The text so far with the mask of its last, still open span."""
+        return F.concat(so_far["text"], F.when(so_far["size"] > 0, F.concat(F.lit("["), F.upper(so_far["kind"]), F.lit("]"))).otherwise(""))
+
+    def state(text: Column, end: Column, kind: Column, size: Column) -> Column:
+        return F.struct(text.alias("text"), end.alias("end"), kind.alias("kind"), size.alias("size"))
 
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                         lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
+    def step(so_far: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        kept = F.substring(text, so_far["end"] + 1, span["start"] - so_far["end"])
+        kind = F.when(size > so_far["size"], span["kind"]).otherwise(so_far["kind"])
+        return F.when(span["start"] < so_far["end"], state(so_far["text"], F.greatest(so_far["end"], span["end"]), kind, F.greatest(so_far["size"], size))).otherwise(
+            state(F.concat(closed(so_far), kept), span["end"], span["kind"], size))
+
+    masked = F.aggregate(spans, state(F.lit(""), F.lit(0), F.lit(""), F.lit(0)), step,
+                         lambda x: F.concat(closed(x), F.substring(text, x["end"] + 1, F.length(text))))
     return docs.withColumn(text_col, masked)

@@ -105,6 +105,11 @@ def test_checksums_and_context_words_decide_other_kinds(spark):
     assert [r.text for r in mask_personal_data(table).orderBy("doc_id").collect()] == ["pay [IBAN] now", texts[1], "my ssn is [NATIONAL_ID]", texts[3]]
 
 
+def test_overlapping_personal_data_is_masked_as_a_whole(spark):
+    table = spark.createDataFrame([("at 192.168.1.10.john@corp.com, 10.0.0.1 too",), ("none",), (None,)], "text string")
+    assert {r.text for r in mask_personal_data(table).collect()} == {"at [EMAIL], [IP] too", "none", None}
+
+
 def test_mix_meets_targets_and_repeats(docs):
     got = mix_sources(docs).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, mix_sources(docs).collect()), key=str)
