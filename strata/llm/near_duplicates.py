@@ -1,12 +1,16 @@
-"""Near-duplicate documents by an exact join on their rarest shingles.
+"""Near-duplicate documents: a forest of sorted signatures links most of them, an exact join finds what is left.
 
-Put all shingles in one order, rare ones first.  Two sets that are alike enough must share a shingle among the first
-few of each, so only documents that meet in the list of such a shingle are candidates, and every pair of them is one.
-Sizes and the places of the shared shingle rule out most pairs; the rest are confirmed on their full sets.
+Texts with equal sets of shingles form a class, and classes are compared.  Each class has a signature of
+minimum hashes.  A tree of the forest sorts all signatures by its own order of their values; the neighbours in
+that order share the longest prefixes, so dense regions are compared at greater depth than sparse ones.
 
-Groups don't need all their pairs.  First only neighbours in each list are compared, which joins most members of a group.
-Once the components are known, all pairs that would join two components are compared.  So a group of n near copies costs
-about a multiple of n, and no link is lost.
+Neighbours alone can miss a link.  So put all shingles in one order, rare ones first: two sets that are alike
+enough must share a shingle among the first few of each.  Classes that meet in the list of such a shingle and
+aren't in one group yet are compared too, and no link is lost.  Lists within one group are dropped, so a family of
+near copies isn't paired out; long lists are cut into blocks, and each pair of blocks is a piece of work of its own.
+
+Most pairs are ruled out by parity sketches, which are far smaller than the sets and never reject a pair that is
+alike enough.  Only the texts of pairs that remain are moved, and links are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -16,17 +20,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import in_small_batches
 from strata.llm.components import connected_components
-from strata.llm.shingles import alike, shingle_set
+from strata.llm.shingles import MIX, alike, shingle_set
+from strata.llm.stored import stored
+from strata.operators.spread import spread_left_join
 
 #: Texts from which common shingles are learnt, and how many are kept.  Any order of shingles finds all pairs; a good one is faster.
 SAMPLE_TEXTS, COMMON_SHINGLES = 2_000, 200_000
-#: Searches among neighbours before the one of all pairs, and the following rows compared in them.
-LINKING_ROUNDS, NEIGHBOURS = 2, 16
+#: Values of a signature, sorted orders of them, and the values by which an order sorts.
+LABELS, TREES, TREE_LABELS = 64, 8, 12
+#: Equal leading values from which neighbours are worth a look; fewer are mostly chance.
+LEAST_PREFIX = 2
+#: Longest list of one shingle that is compared in one piece.
+BLOCK_ROWS = 1_024
 PAIRS_PER_BATCH = 500_000
 
 Pandas = Iterator[pd.DataFrame]
@@ -58,76 +68,137 @@ def rarest(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.nd
     return shingles[np.argsort(count, kind="stable")[:len(shingles) - least + 1]]
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """One byte for the smallest shingle of each of ``LABELS`` equal ranges; an empty range takes that of the next one.
+
+    Two sets agree in a byte about as often as they share a shingle.
+    """
+    starts = np.arange(LABELS, dtype=np.uint64) << np.uint64(58)
+    at = np.r_[np.searchsorted(shingles, starts), len(shingles)]
+    filled = np.flatnonzero(at[:-1] < at[1:])
+    source = filled[np.searchsorted(filled, np.arange(LABELS)) % len(filled)]
+    steps = ((source - np.arange(LABELS)) % LABELS).astype(np.uint64)
+    return (((shingles[at[source]] + steps) * MIX) >> np.uint64(56)).astype(np.uint8)
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of a power of two of hash values, whether an odd number of shingles has it; two to eight bits a shingle.
+
+    Shingles that two sets share cancel out, so where the sketches differ, the sets differ at least as often.
+    """
+    bits = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """A number of shingles in which the sets of two sketches must differ."""
+    if len(a) > len(b):
+        a, b = b, a
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def _measured(size: int, percent: int, common: np.ndarray, counts: np.ndarray) -> Callable[[Pandas], Pandas]:
+    """Set size, digest, signature, sketch and rarest shingles of each text; copies in a batch have only the first two."""
     def run(batches: Pandas) -> Pandas:
         for batch in batches:
             rows, known = [], set()
             for doc, text in zip(batch["id"], batch["text"]):
                 found = shingle_set(text, size)
+                if not len(found):
+                    rows.append((0, None, None, None, None))
+                    continue
                 key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                new = len(found) and not pd.isna(doc) and key not in known
-                if new:
-                    known.add(key)
-                rows.append((doc, len(found), key, rarest(found, percent, common, counts).tobytes() if new else None))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "members", "rarest"])
+                if key in known or pd.isna(doc):
+                    rows.append((len(found), key, None, None, None))
+                    continue
+                known.add(key)
+                # Forty bits of a shingle make smaller lists; where two shingles share them, pairs are added, never lost.
+                first = rarest(found, percent, common, counts) >> np.uint64(24)
+                rows.append((len(found), key, signature(found).tobytes(), parity_sketch(found).tobytes(),
+                             first.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()))
+            yield pd.concat([batch[["id", "text_hash"]], pd.DataFrame(rows, columns=["n_shingles", "members", "labels", "parity", "rarest"])], axis=1)
     return run
 
 
-def _listed(batches: Pandas) -> Pandas:
-    """One row per document and rare shingle, with the shingle's place in the document's order.
+def _neighbours(batches: Pandas) -> Pandas:
+    """Pairs of rows that follow each other in a sorted order and share a long enough prefix."""
+    last = None
+    for batch in batches:
+        if last is not None:
+            batch = pd.concat([last, batch], ignore_index=True)
+        if not len(batch):
+            continue
+        last = batch.iloc[-1:]
+        tree, node = batch["tree"].to_numpy(), batch["node"].to_numpy()
+        labels = np.frombuffer(b"".join(batch["labels"]), np.uint8).reshape(len(batch), -1)
+        near = (labels[1:, :LEAST_PREFIX] == labels[:-1, :LEAST_PREFIX]).all(1) & (tree[1:] == tree[:-1])
+        a, b = node[:-1][near], node[1:][near]
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    Forty bits of a shingle make smaller rows; where two shingles share them, pairs are added, never lost.
-    """
+
+def _forest_pairs(classes: DataFrame) -> DataFrame:
+    """Neighbours in all sorted orders of the signatures."""
+    def orders(batches: Pandas) -> Pandas:
+        for batch in batches:
+            labels = np.frombuffer(b"".join(batch["labels"]), np.uint8).reshape(-1, LABELS)
+            for tree in range(TREES):
+                mine = labels[:, np.random.default_rng(tree).permutation(LABELS)[:TREE_LABELS]]
+                yield pd.DataFrame({"tree": tree, "node": batch["node"], "labels": [x.tobytes() for x in mine]})
+
+    # Equal prefixes are put in a random order that differs by tree, so that large families are linked crosswise.
+    return (classes.select("node", "labels").mapInPandas(orders, "tree int, node long, labels binary")
+            .withColumn("tie", F.xxhash64("tree", "node")).repartitionByRange("tree", "labels", "tie")
+            .sortWithinPartitions("tree", "labels", "tie").mapInPandas(_neighbours, "a long, b long").distinct())
+
+
+def _listed(batches: Pandas) -> Pandas:
+    """One row per class and rare shingle, with the shingle's place in the order of the set."""
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.iloc[start:start + 1000]
-            sizes = part["rarest"].str.len().to_numpy() // 8
-            at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield pd.DataFrame({"shingle": (np.frombuffer(b"".join(part["rarest"]), np.uint64) >> np.uint64(24)).astype(np.int64), "id": np.repeat(part["id"].to_numpy(), sizes),
-                                "n_shingles": np.repeat(part["n_shingles"].to_numpy(), sizes), "at": at})
+            sizes = part["rarest"].str.len().to_numpy() // 5
+            whole = np.zeros((sizes.sum(), 8), np.uint8)
+            whole[:, :5] = np.frombuffer(b"".join(part["rarest"]), np.uint8).reshape(-1, 5)
+            yield pd.DataFrame({"shingle": whole.view(np.int64)[:, 0], "at": np.arange(len(whole)) - np.repeat(np.cumsum(sizes) - sizes, sizes),
+                                **{c: np.repeat(part[c].to_numpy(), sizes) for c in ("node", "component", "n_shingles")}})
 
 
 def _whole_lists(batches: Pandas) -> Pandas:
-    """Regroup sorted rows so that no shingle's list is cut."""
+    """Regroup sorted rows so that no list is cut; a list has at most two blocks of rows."""
     rest = []
     for batch in batches:
         if not len(batch):
             continue
-        shingle = batch["shingle"].to_numpy()
-        cut = int(np.searchsorted(shingle, shingle[-1]))
-        if rest and (cut or rest[-1]["shingle"].iloc[-1] != shingle[-1]):
-            yield pd.concat([*rest, batch.iloc[:cut]], ignore_index=True)
+        keys = batch[["shingle", "x", "y"]].to_numpy()
+        new = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        if rest and (rest[-1][["shingle", "x", "y"]].to_numpy()[-1] != keys[0]).any():
+            yield pd.concat(rest, ignore_index=True)
             rest = []
-        elif cut:
-            yield batch.iloc[:cut]
-        rest.append(batch.iloc[cut:])
+        if len(new):
+            yield pd.concat([*rest, batch.iloc[:new[-1]]], ignore_index=True)
+            rest = []
+        rest.append(batch.iloc[new[-1] if len(new) else 0:])
     if rest:
         yield pd.concat(rest, ignore_index=True)
 
 
-def _several(batches: Pandas) -> Pandas:
-    """Drop lists of one document."""
-    for rows in _whole_lists(batches):
-        same = np.r_[False, rows["shingle"].to_numpy()[1:] == rows["shingle"].to_numpy()[:-1], False]
-        yield rows[same[1:] | same[:-1]]
-
-
-def _candidates(percent: int, steps: int | None) -> Callable[[Pandas], Pandas]:
-    """Pairs of different components in each list that can be alike; ``steps`` bounds their distance, None takes all."""
+def _list_pairs(percent: int) -> Callable[[Pandas], Pandas]:
+    """Pairs of different components in each list that can be alike by their sizes and the shingle's places."""
     def run(batches: Pandas) -> Pandas:
         for rows in _whole_lists(batches):
-            shingle, ids, component, size, at = (rows[c].to_numpy() for c in ("shingle", "id", "component", "n_shingles", "at"))
+            shingle, x, y, block, node, component, size, at = (rows[c].to_numpy() for c in ("shingle", "x", "y", "block", "node", "component", "n_shingles", "at"))
             left, found, held = np.arange(len(rows)), [], 0
-            for step in range(1, min(len(rows), steps + 1 if steps else len(rows))):
+            for step in range(1, len(rows)):
                 left = left[left + step < len(rows)]
-                left = left[shingle[left] == shingle[left + step]]
+                left = left[(shingle[left] == shingle[left + step]) & (x[left] == x[left + step]) & (y[left] == y[left + step])]
                 if not len(left):
                     break
                 right = left + step
                 # The sets share nothing before their first common shingle, so what follows it bounds what they share.
                 most = np.minimum(size[left] - at[left], size[right] - at[right])
-                fit = (component[left] != component[right]) & ((100 + percent) * most >= percent * (size[left] + size[right]))
-                a, b = ids[left[fit]], ids[right[fit]]
+                fit = ((component[left] != component[right]) & ((100 + percent) * most >= percent * (size[left] + size[right]))
+                       & ((block[left] != block[right]) | (x[left] == y[left])))
+                a, b = node[left[fit]], node[right[fit]]
                 found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
                 held += len(a)
                 if held > PAIRS_PER_BATCH:
@@ -138,16 +209,47 @@ def _candidates(percent: int, steps: int | None) -> Callable[[Pandas], Pandas]:
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are alike."""
+def _remaining_pairs(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that share one of their rarest shingles and can be alike."""
+    placed = (classes.select("node", "n_shingles", "rarest").join(groups, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    in_list = Window.partitionBy("shingle")
+    lists = stored(placed.mapInPandas(_listed, "shingle long, at int, node long, component long, n_shingles long")
+                   .select("*", F.count("*").over(in_list).alias("rows"), F.min("component").over(in_list).alias("low"),
+                           F.max("component").over(in_list).alias("high")).where("low < high").drop("low", "high"), "shingle_lists")
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    return (lists.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", other)
+            .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other")).drop("rows", "other")
+            .repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y")
+            .mapInPandas(_list_pairs(percent), "a long, b long").distinct())
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike; only pairs that the sketches leave open need their texts."""
+    def possible(batches: Pandas) -> Pandas:
+        for batch in batches:
+            most = (100 - percent) * (batch["n_a"] + batch["n_b"]).to_numpy()
+            least = [least_difference(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) for a, b in zip(batch["parity_a"], batch["parity_b"])]
+            yield batch.loc[(100 + percent) * np.array(least, np.int64) <= most, ["a", "b"]]
+
     def check(batches: Pandas) -> Pandas:
         for batch in batches:
-            yield batch.loc[[alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
-                             for x, y in zip(batch["x"], batch["y"])], ["a", "b"]]
+            sets = {}
+            for node, text in [*zip(batch["a"], batch["text_a"]), *zip(batch["b"], batch["text_b"])]:
+                if node not in sets:
+                    sets[node] = shingle_set(text, size)
+            yield batch.loc[[alike(sets[a], sets[b], percent) for a, b in zip(batch["a"], batch["b"])], ["a", "b"]]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.toDF(*[name if c == "node" else f"{c}_{name}" for c in df.columns])
 
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
-            .mapInPandas(check, "a long, b long"))
+    sketches = classes.select("node", F.col("n_shingles").alias("n"), "parity")
+    open_pairs = stored(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").mapInPandas(possible, "a long, b long"), "open_pairs")
+    needed = stored(classes.select("node", "id", "text_hash").join(
+        open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "needed_texts")
+    found = stored(texts.join(needed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "pair_texts")
+    return open_pairs.join(side(found, "a"), "a").join(side(found, "b"), "b").mapInPandas(check, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -158,35 +260,27 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     id in its group) and ``kept`` (whether it is that smallest one).
 
     A text of fewer words counts as one shingle.  Null, empty and blank texts have no shingles and
-    stay alone.  A row without id is alone and kept, its component is null.  Rows that repeat an id are
-    returned as often as they come.  An empty table gives an empty result.
+    stay alone.  A row without id is alone and kept, its component is null.  Each row goes by its own text,
+    also where rows repeat an id.  An empty table gives an empty result.
     """
-    def members(batches: Pandas) -> Pandas:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "members": [shingle_set(x, words).tobytes() for x in batch["text"]]})
-
-    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = texts.mapInPandas(_measured(words, percent, *_common_shingles(texts, words)), "id long, n_shingles long, members binary, rarest binary").checkpoint()
-    by_set = sets.where("n_shingles > 0 and id is not null").groupBy("members")
-    classes = by_set.agg(F.min("id").alias("id"))
-    lists = (by_set.agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.max("rarest").alias("rarest"))
-             .select("id", "n_shingles", "rarest").mapInPandas(_listed, "shingle long, id long, n_shingles long, at long")
-             .repartition("shingle").sortWithinPartitions("shingle").mapInPandas(_several, "shingle long, id long, n_shingles long, at long").checkpoint())
-    full = texts.join(lists.select("id").distinct(), "id").dropDuplicates(["id"]).mapInPandas(members, "id long, members binary").checkpoint()
-
-    links = groups = None
-    for steps in [NEIGHBOURS] * LINKING_ROUNDS + [None]:
-        placed = (lists.withColumn("component", F.col("id")) if groups is None else
-                  lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
-        pairs = (placed.repartition("shingle").sortWithinPartitions("shingle", "component", "id")
-                 .mapInPandas(_candidates(percent, steps), "a long, b long").distinct())
-        more = _confirmed(pairs, full, percent).checkpoint()
-        links = more if links is None else links.union(more)
-        groups = connected_components(links).checkpoint()
-
-    of_class = (classes.select("members", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                .select("members", F.coalesce("component", "id").alias("component")))
-    return (sets.select("id", "n_shingles", "members").join(of_class, "members", "left")
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
+    rows = stored(texts.mapInPandas(_measured(words, percent, *_common_shingles(texts, words)), "id long, text_hash long, n_shingles long, "
+                                    "members binary, labels binary, parity binary, rarest binary")
+                  .withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
+    first = F.min(F.when(F.col("labels").isNotNull(), F.struct("id", "node")))["node"]
+    members = stored(rows.where("members is not null and id is not null").groupBy("members")
+                     .agg(first.alias("node"), F.min("id").alias("low"), F.count("*").alias("copies")), "shingle_classes")
+    classes = rows.join(members.select("node"), "node", "left_semi")
+
+    links = stored(_confirmed(_forest_pairs(classes), classes, texts, words, percent), "links")
+    pairs = _remaining_pairs(classes, connected_components(links), percent)
+    links = links.union(stored(_confirmed(pairs, classes, texts, words, percent), "links"))
+
+    groups = members.join(connected_components(links), "node", "left")
+    lowest = groups.where("component is not null").groupBy("component").agg(F.min("low").alias("lowest"))
+    grouped = (spread_left_join(groups.where("component is not null or copies > 1"), lowest, "component", "node")
+               .select("members", F.coalesce("lowest", "low").alias("component_id")))
+    return (spread_left_join(rows.select("id", "n_shingles", "members", "node"), grouped, "members", "node")
             .select(F.col("id").alias("doc_id"), "n_shingles",
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.licences import SENTENCES, LicenceScanner, scan_licences
 from strata.llm.mixing import mix_sources, subset_counts
-from strata.llm.near_duplicates import near_duplicates, rarest
+from strata.llm.near_duplicates import least_difference, near_duplicates, parity_sketch, rarest
 from strata.llm.personal_data import find_personal_data, mask_personal_data, span_digest
 from strata.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from strata.llm.quality import FACTORS, SIZE, FactorisationMachine, features, fit, score_quality, train_quality
@@ -75,6 +75,23 @@ def test_no_pair_at_the_very_threshold_is_missed():
         assert alike(a, b, 80) and np.intersect1d(first, second).size
 
 
+def test_sketches_never_overstate_how_far_sets_differ():
+    rng = np.random.default_rng(4)
+    for _ in range(500):
+        members = np.unique(rng.integers(0, 2**63, int(rng.integers(2, 900)), dtype=np.uint64))
+        a, b = members[:rng.integers(1, len(members) + 1)], members[rng.integers(0, len(members)):]
+        least = least_difference(parity_sketch(a), parity_sketch(b))
+        assert least <= len(np.setxor1d(a, b)) and least_difference(parity_sketch(a), parity_sketch(a)) == 0
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_each_row_is_compared_by_its_own_text_where_an_id_repeats(spark, order):
+    a, b = (" ".join(WORDS[i:i + 60]) for i in (0, 100))
+    rows = [(1, a), (1, b), (5, b + " end"), (7, a + " end"), (0, "another text of a few words")]
+    got = near_duplicates(spark.createDataFrame(rows[::order], "doc_id long, text string"), words=4).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(0, 0), (1, 1), (1, 1), (5, 1), (7, 1)]
+
+
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
