@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.spread import spread_left_join
+
 
 def _fingerprint(links: DataFrame) -> tuple:
     """Count and 128-bit hash of distinct links, whatever their order: equal ones mean equal links."""
@@ -41,3 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
     member = links.select("node", F.col("to").alias("component"))
     return member.union(links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
+
+
+def smallest_ids(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The smallest ``low`` reachable from each linked class: columns ``node``, ``component_id``.
+
+    ``classes`` has a long ``node`` and the smallest id of its rows, ``low``; ``links`` joins nodes as in :func:`connected_components`.
+    """
+    groups = connected_components(links).join(classes.select("node", "low"), "node")
+    lowest = groups.groupBy("component").agg(F.min("low").alias("component_id"))
+    return spread_left_join(groups.select("node", "component"), lowest, "component", "node").select("node", "component_id")

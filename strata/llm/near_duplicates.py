@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import in_small_batches
-from strata.llm.components import connected_components
+from strata.llm.components import connected_components, smallest_ids
 from strata.llm.shingles import MIX, alike, shingle_set
 from strata.llm.stored import stored
 from strata.operators.spread import spread_left_join
@@ -276,10 +276,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     pairs = _remaining_pairs(classes, connected_components(links), percent)
     links = links.union(stored(_confirmed(pairs, classes, texts, words, percent), "links"))
 
-    groups = members.join(connected_components(links), "node", "left")
-    lowest = groups.where("component is not null").groupBy("component").agg(F.min("low").alias("lowest"))
-    grouped = (spread_left_join(groups.where("component is not null or copies > 1"), lowest, "component", "node")
-               .select("members", F.coalesce("lowest", "low").alias("component_id")))
+    grouped = (members.join(smallest_ids(members, links), "node", "left").where("component_id is not null or copies > 1")
+               .select("members", F.coalesce("component_id", "low").alias("component_id")))
     return (spread_left_join(rows.select("id", "n_shingles", "members", "node"), grouped, "members", "node")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))

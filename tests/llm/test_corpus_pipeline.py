@@ -43,12 +43,27 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tables):
     ids = {name: collections.Counter(r.doc_id for r in rows) for name, rows in kept.items()}
     assert set(range(60)) <= set(ids["quality"]) and not set(range(60, 90)) & set(ids["quality"])
     assert 0 in ids["near_duplicates"] and not {200, 201} & set(ids["near_duplicates"])
-    assert ids["near_duplicates"][None] == 1
+    assert not ids["near_duplicates"][None] and ids["near_duplicates"][5] == 1
     assert ids["personal_data"] == ids["near_duplicates"]
     assert all(0 < n <= 3 * ids["personal_data"][i] for i, n in ids["source_mix"].items())
     assert ids["pieces"] == ids["source_mix"] and all(r.lossless is not False for r in kept["pieces"])
 
 
+def test_rows_without_id_and_of_one_id_are_decided_on_one_by_one(spark, tmp_path):
+    """Every id on several rows with different texts, whole rows repeated, ids missing."""
+    rng = np.random.default_rng(12)
+    good = [" ".join(rng.choice([f"word{i}" for i in range(500)], 30)) for _ in range(40)]
+    docs = [(None if i % 4 == 0 else i % 3, text, "en", f"s{i % 2}", None, len(text), 7) for i, text in enumerate(good)]
+    folder = write(spark, tmp_path, docs + docs[:8], [])
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, folder).collect()
+    assert sorted(r.text for r in kept) == sorted(good)
+    size = lambda rows: {s: sum(len(r.text.split()) for r in rows if r.source == s) for s in ("s0", "s1")}
+    # Two equal sources at weights 1 and 2 share 1,440 words; all texts have 30.
+    assert size(table.collect()) == {"s0": 720, "s1": 720}
+    assert size(corpus_pipeline.mix_to_weights(spark, table, folder).collect()) == {"s0": 480, "s1": 960}
+
+
 def test_personal_data_is_masked_and_lengths_follow(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     masked = {r.doc_id: r for r in corpus_pipeline.mask_private_data(spark, docs, tables).collect()}

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from strata.llm import chat
+from strata.llm import similar_vectors as similar
 from strata.llm.nearest_neighbours import nearest_neighbours
 from strata.llm.top_k_search import top_k_search
 
@@ -87,3 +88,44 @@ def test_chunks_are_bounded_by_rows_whatever_their_turn_numbers(spark, monkeypat
         assert [r[2:] for r in own] == sorted(r[2:] for r in own)
     text, actions = render(spark, [(None, 0, "user", f"{i:03}", "") for i in range(100)])
     assert actions == ["keep"] + ["merge"] * 99 and text == "<|im_start|>user\n" + "\n".join(f"{i:03}" for i in range(100)) + "<|im_end|>\n"
+
+
+def plain_groups(rows, least):
+    unit = {i: v / np.abs(v).max() for i, v in rows.items()}
+    unit = {i: v / np.linalg.norm(v) for i, v in unit.items()}
+    near = {i: [j for j in rows if j != i and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= least] for i in rows}
+    group, changed = {i: i for i in rows}, True
+    while changed:
+        lower = {i: min(group[j] for j in (i, *near[i])) for i in rows}
+        group, changed = lower, lower != group
+    return {i: (len(near[i]), group[i]) for i in rows}
+
+
+@pytest.mark.parametrize("block_rows", [8_192, 40])
+def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch, block_rows):
+    """Loose vectors, clusters that many cells share, chains, copies, a crowd and unusable rows."""
+    monkeypatch.setattr(similar, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(30, 8))
+    rows = [*rng.normal(size=(150, 8)), *(c + s * rng.normal(size=8) for c in centres for s in (0.1, 0.2, 0.3, 0.4)), *(centres[0] + 0.05 * rng.normal(size=(60, 8)))]
+    rows += [5 * rows[3], rows[3], rows[3], np.full(8, 1e200), np.full(8, 1e-200), *rng.normal(size=(20, 3))]
+    vectors = {i: np.array(v, float) for i, v in enumerate(rows)}
+    odd = [(9001, None), (9002, [0.0] * 8), (9003, [float("nan")] * 8), (9004, [None] + [1.0] * 7), (9005, []), (None, vectors[3].tolist())]
+    table = spark.createDataFrame([*((i, v.tolist(), 1) for i, v in vectors.items()), *((*row, 1) for row in odd)], "vec_id long, embedding array<double>, node int")
+    got = similar.similar_vectors(table).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got if r.vec_id is not None and r.vec_id < 9000} == plain_groups(vectors, 0.9)
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got if r.vec_id is None or r.vec_id > 9000) == [
+        (0, 0, 0, True), *((i, 0, i, True) for i in range(9001, 9006))]
+    assert similar.similar_vectors(table.limit(0)).count() == 0
+
+
+def test_cells_leave_out_no_possible_partner():
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(60, 1, 6)) + 0.3 * rng.normal(size=(60, 5, 6))
+    rows = similar.unit_rows(list(rows.reshape(-1, 6)))
+    pivots = similar.choose_pivots(rows, 12, 0.9)
+    own = (rows @ pivots.T).argmax(1)
+    radii = np.array([np.arccos((rows[own == c] @ pivots[c]).min()) for c in range(len(pivots))])
+    near = similar.reachable(rows, own, pivots, radii, 0.9)
+    a, b = np.nonzero(rows @ rows.T >= 0.9)
+    assert near[a, own[b]].all() and not near.all()
