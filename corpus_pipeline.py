@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, de-duplicate, mask, mix, tokenise.
 
 Each stage takes what the one before kept and returns the columns of the documents, the last one
-their tokens.  Between stages the documents are written and read again, so each stage starts from a
+their tokens.  It numbers its rows and decides on each row by that number, so rows without id, repeated ids
+and repeated rows are treated like any others.  Between stages the documents are written and read again, so each stage starts from a
 table and a lost executor costs a stage's work at most.
 """
 
@@ -19,20 +20,30 @@ from strata.llm.quality import score_quality, train_quality
 from strata.session import run_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id isn't among ``ids``; those without id stay."""
-    return docs.join(ids.distinct(), "doc_id", "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc``, numbered by ``row``; whole rows, so that no column can clash with the number.
+
+    Spark deals a written table over its tasks alike each time, so a row keeps its number.
+    """
+    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number isn't among the ``doc_id`` of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = score_quality(docs, train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return _without(docs, scores.where("predicted = 0").select("doc_id"))
+    rows = _numbered(docs)
+    model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _without(rows, score_quality(rows.select("row", "doc.text"), model, id_col="row").where("predicted = 0"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept").select("doc_id"))
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates(rows.select("row", "doc.text"), id_col="row").where("not kept"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +52,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights; rows of one id are taken alike."""
-    copies = mix_sources(docs).where("doc_id is not null and copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    same = F.col("d.doc_id") == F.col("c.doc_id")
-    # Whole rows are repeated as structs, so no helper column can clash with one of the documents.
-    repeated = F.array_repeat(F.struct("d.*"), F.coalesce("c.copies", F.lit(1)))
-    return docs.alias("d").join(copies.alias("c"), same, "left").select(F.inline(repeated))
+    """Repeat or leave out documents so that sources reach their target weights."""
+    rows = _numbered(docs)
+    mix = mix_sources(rows.select("row", "doc.text", "doc.source"), id_col="row").where("copies <> 1")
+    taken = rows.join(mix.select(F.col("doc_id").alias("row"), "copies"), "row", "left")
+    return taken.select(F.inline(F.array_repeat("doc", F.coalesce("copies", F.lit(1)))))
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
