@@ -5,7 +5,7 @@ minimum hashes.  A tree of the forest sorts all signatures by its own order of t
 that order share the longest prefixes, so dense regions are compared at greater depth than sparse ones.
 
 Neighbours alone can miss a link.  So put all shingles in one order, rare ones first: two sets that are alike
-enough must share a shingle among the first few of each.  Classes that meet in the list of such a shingle and
+enough must share some shingles among the first of each.  Classes that meet in the lists of so many shingles and
 aren't in one group yet are compared too, and no link is lost.  Lists within one group are dropped, so a family of
 near copies isn't paired out; long lists are cut into blocks, and each pair of blocks is a piece of work of its own.
 
@@ -33,8 +33,8 @@ from strata.operators.spread import spread_left_join
 SAMPLE_TEXTS, COMMON_SHINGLES = 2_000, 200_000
 #: Values of a signature, sorted orders of them, and the values by which an order sorts.
 LABELS, TREES, TREE_LABELS = 64, 8, 12
-#: Equal leading values from which neighbours are worth a look; fewer are mostly chance.
-LEAST_PREFIX = 2
+#: Bytes of the shortest sketch, and of the one that goes with each row of a list.
+SKETCH_BYTES = 32
 #: Longest list of one shingle that is compared in one piece.
 BLOCK_ROWS = 1_024
 PAIRS_PER_BATCH = 500_000
@@ -58,14 +58,19 @@ def _common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return found[order], counts[order]
 
 
+def least_meetings(size):
+    """How many of their rarest shingles two sets must share, by the size of the smaller one: one, and one more for every forty."""
+    return 1 + size // 40
+
+
 def rarest(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first shingles in the common order, as many as a set that is ``percent`` alike can't all lack."""
+    """The first shingles in the common order, as many as make sets that are ``percent`` alike share :func:`least_meetings` of them."""
     count = np.zeros(len(shingles), np.int64)
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         count = np.where(common[at] == shingles, counts[at], 0)
     least = -(-percent * len(shingles) // 100)
-    return shingles[np.argsort(count, kind="stable")[:len(shingles) - least + 1]]
+    return shingles[np.argsort(count, kind="stable")[:len(shingles) - least + least_meetings(len(shingles))]]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -82,19 +87,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of a power of two of hash values, whether an odd number of shingles has it; two to eight bits a shingle.
+    """For each of a power of two of hash values, whether an odd number of shingles has it; four to eight bits a shingle.
 
     Shingles that two sets share cancel out, so where the sketches differ, the sets differ at least as often.
     """
-    bits = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
+    bits = max(8 * SKETCH_BYTES, 1 << int(4 * len(shingles) - 1).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
 
 
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set with ``size`` bytes, a smaller power of two."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
 def least_difference(a: np.ndarray, b: np.ndarray) -> int:
     """A number of shingles in which the sets of two sketches must differ."""
-    if len(a) > len(b):
-        a, b = b, a
-    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum())
 
 
 def _measured(size: int, percent: int, common: np.ndarray, counts: np.ndarray) -> Callable[[Pandas], Pandas]:
@@ -120,20 +129,22 @@ def _measured(size: int, percent: int, common: np.ndarray, counts: np.ndarray) -
     return run
 
 
-def _neighbours(batches: Pandas) -> Pandas:
-    """Pairs of rows that follow each other in a sorted order and share a long enough prefix."""
-    last = None
-    for batch in batches:
-        if last is not None:
-            batch = pd.concat([last, batch], ignore_index=True)
-        if not len(batch):
-            continue
-        last = batch.iloc[-1:]
-        tree, node = batch["tree"].to_numpy(), batch["node"].to_numpy()
-        labels = np.frombuffer(b"".join(batch["labels"]), np.uint8).reshape(len(batch), -1)
-        near = (labels[1:, :LEAST_PREFIX] == labels[:-1, :LEAST_PREFIX]).all(1) & (tree[1:] == tree[:-1])
-        a, b = node[:-1][near], node[1:][near]
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+def _neighbours(prefix: int) -> Callable[[Pandas], Pandas]:
+    """Pairs of rows that follow each other in a sorted order and share at least ``prefix`` values."""
+    def run(batches: Pandas) -> Pandas:
+        last = None
+        for batch in batches:
+            if last is not None:
+                batch = pd.concat([last, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            last = batch.iloc[-1:]
+            tree, node = batch["tree"].to_numpy(), batch["node"].to_numpy()
+            labels = np.frombuffer(b"".join(batch["labels"]), np.uint8).reshape(len(batch), -1)[:, :prefix]
+            near = (labels[1:] == labels[:-1]).all(1) & (tree[1:] == tree[:-1])
+            a, b = node[:-1][near], node[1:][near]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
 
 
 def _forest_pairs(classes: DataFrame) -> DataFrame:
@@ -145,22 +156,23 @@ def _forest_pairs(classes: DataFrame) -> DataFrame:
                 mine = labels[:, np.random.default_rng(tree).permutation(LABELS)[:TREE_LABELS]]
                 yield pd.DataFrame({"tree": tree, "node": batch["node"], "labels": [x.tobytes() for x in mine]})
 
+    # Among more signatures, longer prefixes agree by chance.
+    prefix = int(np.log(max(1, classes.count())) / np.log(256) + 1.5)
     # Equal prefixes are put in a random order that differs by tree, so that large families are linked crosswise.
     return (classes.select("node", "labels").mapInPandas(orders, "tree int, node long, labels binary")
             .withColumn("tie", F.xxhash64("tree", "node")).repartitionByRange("tree", "labels", "tie")
-            .sortWithinPartitions("tree", "labels", "tie").mapInPandas(_neighbours, "a long, b long").distinct())
+            .sortWithinPartitions("tree", "labels", "tie").mapInPandas(_neighbours(prefix), "a long, b long").distinct())
 
 
 def _listed(batches: Pandas) -> Pandas:
-    """One row per class and rare shingle, with the shingle's place in the order of the set."""
+    """One row per class and rare shingle."""
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.iloc[start:start + 1000]
             sizes = part["rarest"].str.len().to_numpy() // 5
             whole = np.zeros((sizes.sum(), 8), np.uint8)
             whole[:, :5] = np.frombuffer(b"".join(part["rarest"]), np.uint8).reshape(-1, 5)
-            yield pd.DataFrame({"shingle": whole.view(np.int64)[:, 0], "at": np.arange(len(whole)) - np.repeat(np.cumsum(sizes) - sizes, sizes),
-                                **{c: np.repeat(part[c].to_numpy(), sizes) for c in ("node", "component", "n_shingles")}})
+            yield pd.DataFrame({"shingle": whole.view(np.int64)[:, 0], **{c: np.repeat(part[c].to_numpy(), sizes) for c in ("node", "component", "n_shingles")}})
 
 
 def _whole_lists(batches: Pandas) -> Pandas:
@@ -183,10 +195,18 @@ def _whole_lists(batches: Pandas) -> Pandas:
 
 
 def _list_pairs(percent: int) -> Callable[[Pandas], Pandas]:
-    """Pairs of different components in each list that can be alike by their sizes and the shingle's places."""
+    """Pairs of different components in each list that can be alike by their sizes and short sketches.
+
+    ``meetings`` counts the lists of a batch in which a pair meets, ``least`` is the number it needs over all lists.
+    """
+    def counted(found: list[np.ndarray]) -> pd.DataFrame:
+        pairs = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b", "least"])
+        return pairs.groupby(["a", "b", "least"], as_index=False).size().rename(columns={"size": "meetings"})
+
     def run(batches: Pandas) -> Pandas:
         for rows in _whole_lists(batches):
-            shingle, x, y, block, node, component, size, at = (rows[c].to_numpy() for c in ("shingle", "x", "y", "block", "node", "component", "n_shingles", "at"))
+            shingle, x, y, block, node, component, size = (rows[c].to_numpy() for c in ("shingle", "x", "y", "block", "node", "component", "n_shingles"))
+            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
             left, found, held = np.arange(len(rows)), [], 0
             for step in range(1, len(rows)):
                 left = left[left + step < len(rows)]
@@ -194,35 +214,41 @@ def _list_pairs(percent: int) -> Callable[[Pandas], Pandas]:
                 if not len(left):
                     break
                 right = left + step
-                # The sets share nothing before their first common shingle, so what follows it bounds what they share.
-                most = np.minimum(size[left] - at[left], size[right] - at[right])
-                fit = ((component[left] != component[right]) & ((100 + percent) * most >= percent * (size[left] + size[right]))
-                       & ((block[left] != block[right]) | (x[left] == y[left])))
-                a, b = node[left[fit]], node[right[fit]]
-                found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
-                held += len(a)
+                fit = (component[left] != component[right]) & ((block[left] != block[right]) | (x[left] == y[left]))
+                i, j = left[fit], right[fit]
+                differ = np.maximum(np.bitwise_count(sketch[i] ^ sketch[j]).sum(1, dtype=np.int64), np.abs(size[i] - size[j]))
+                fit = (100 + percent) * differ <= (100 - percent) * (size[i] + size[j])
+                i, j = i[fit], j[fit]
+                found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), least_meetings(np.minimum(size[i], size[j]))]))
+                held += len(i)
                 if held > PAIRS_PER_BATCH:
-                    yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"]).drop_duplicates()
+                    yield counted(found)
                     found, held = [], 0
             if held:
-                yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"]).drop_duplicates()
+                yield counted(found)
     return run
 
 
 def _remaining_pairs(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different groups that share one of their rarest shingles and can be alike."""
+    """All pairs of different groups that share enough of their rarest shingles and can be alike."""
     placed = (classes.select("node", "n_shingles", "rarest").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     in_list = Window.partitionBy("shingle")
-    lists = stored(placed.mapInPandas(_listed, "shingle long, at int, node long, component long, n_shingles long")
+    lists = stored(placed.mapInPandas(_listed, "shingle long, node long, component long, n_shingles long")
                    .select("*", F.count("*").over(in_list).alias("rows"), F.min("component").over(in_list).alias("low"),
                            F.max("component").over(in_list).alias("high")).where("low < high").drop("low", "high"), "shingle_lists")
+    def shortened(batches: Pandas) -> Pandas:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "sketch": [folded(np.frombuffer(x, np.uint8), SKETCH_BYTES).tobytes() for x in batch["parity"]]})
+
+    sketches = classes.select("node", "parity").mapInPandas(shortened, "node long, sketch binary")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    return (lists.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", other)
+    return (lists.join(sketches, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", other)
             .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other")).drop("rows", "other")
             .repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y")
-            .mapInPandas(_list_pairs(percent), "a long, b long").distinct())
+            .mapInPandas(_list_pairs(percent), "a long, b long, least long, meetings long")
+            .groupBy("a", "b").agg(F.sum("meetings").alias("meetings"), F.max("least").alias("least")).where("meetings >= least").select("a", "b"))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -231,7 +257,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int
         for batch in batches:
             most = (100 - percent) * (batch["n_a"] + batch["n_b"]).to_numpy()
             least = [least_difference(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) for a, b in zip(batch["parity_a"], batch["parity_b"])]
-            yield batch.loc[(100 + percent) * np.array(least, np.int64) <= most, ["a", "b"]]
+            least = np.maximum(np.array(least, np.int64), np.abs(batch["n_a"] - batch["n_b"]).to_numpy())
+            yield batch.loc[(100 + percent) * least <= most, ["a", "b"]]
 
     def check(batches: Pandas) -> Pandas:
         for batch in batches:
