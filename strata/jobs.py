@@ -21,6 +21,8 @@ REPORT_PERIOD = ("2024-02-01 00:00:00", "2024-02-29 23:59:59")
 REPORT_ACCOUNT = 12
 # First and last month of the balance pivot.
 PIVOT_MONTHS = ("2023-01", "2024-06")
+# First and last day of the daily subscriber numbers.
+SUBSCRIBER_DAYS = ("2024-01-01", "2024-03-31")
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -165,12 +167,12 @@ def bank_pivot(spark: SparkSession, folder: str, months=PIVOT_MONTHS) -> DataFra
 
 def _load(spark: SparkSession, folder: str, name: str, result, partition_by: list[str], raw: str,
           out: str | None) -> DataFrame:
-    """Write a load's clean and quarantine tables, then read the clean table back."""
+    """Write a load's table, then read its clean rows back."""
     path = out or store.table_dir(spark, name, folder)
     loads.write_load(result, path, partition_by)
     fields = [f for f in StructType.fromDDL(SCHEMAS[raw]).fields if f.name not in partition_by]
     schema = StructType(fields + [StructField(c, DateType()) for c in partition_by])
-    return store.read_back(spark, f"{path}/clean", list(result.columns), schema)
+    return loads.read_clean(spark, path, result.columns, schema)
 
 
 def load_subscription_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -243,7 +245,51 @@ def billed_subscribers_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_billed_subscribers_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return subscribers.approx_billed_subscribers_daily(_tables(spark, folder))
+    return subscribers.approx_billed_subscribers_daily(subscribers.payer_sketches(_tables(spark, folder)))
+
+
+def monthly_active_payers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketches are written first and then merged over days, as a nightly run would do."""
+    path = store.table_dir(spark, "payer_sketches", folder)
+    store.overwrite(subscribers.payer_sketches(_tables(spark, folder)), path)
+    return subscribers.monthly_active_payers(store.read_back(spark, path, ["service_id", "day", "payers"]))
+
+
+def charges_after_unsubscribe(spark: SparkSession, folder: str) -> DataFrame:
+    return subscribers.charges_after_unsubscribe(_tables(spark, folder))
+
+
+def subscriber_base_daily(spark: SparkSession, folder: str, days=SUBSCRIBER_DAYS) -> DataFrame:
+    return subscribers.subscriber_base_daily(_tables(spark, folder), *days)
+
+
+def campaign_attribution_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.campaign_attribution_gap(_tables(spark, folder))
+
+
+def campaign_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.campaign_cohort_revenue(_tables(spark, folder))
+
+
+def play_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.play_overlaps(_plays(spark, folder))
+
+
+def play_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.play_coverage(t.api_matches_raw, t.api_tracks)
+
+
+def weekly_airplay_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.weekly_chart(_plays(spark, folder))
+
+
+def rate_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.rate_tier_migration(_balances(spark, folder))
+
+
+def bank_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return banking.rate_changes(_balances(spark, folder))
 
 
 def subscription_billing_flags(spark: SparkSession, folder: str) -> DataFrame:

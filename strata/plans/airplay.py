@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import epoch_seconds
+from strata.functions import epoch_seconds, half_up_ratio, ntz_from_seconds
+from strata.operators.intervals import covered_length, overlapping_pairs
 from strata.operators.sequence import assign_islands, fixed_bucket
 from strata.sources import store
 
@@ -147,6 +148,57 @@ def approx_track_station_reach(matches: DataFrame, rsd: float = 0.01) -> DataFra
             .agg(F.approx_count_distinct("station_id", rsd).cast("double").alias("approx_stations")))
 
 
+def play_overlaps(plays: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """Pairs of plays of one track on one station that share at least a second of stream time.
+
+    ``group_delta`` is the smaller one of the two plays and ``other_group_delta`` the larger; that of the play of matches
+    without an offset is null and always the other one.
+    """
+    spans = plays.select("track_id", "station_id", "group_delta", epoch_seconds("stream_match_time_start").alias("s0"),
+                         epoch_seconds("stream_match_time_till").alias("s1"))
+    order = F.struct(F.col("group_delta").isNull(), "group_delta")
+    pairs = overlapping_pairs(spans, ["track_id", "station_id"], "s0", "s1", order, bucket_seconds)
+    a, b = F.col("earlier.group_delta"), F.col("later.group_delta")
+    start = F.col("later.s0")
+    return pairs.select("earlier.track_id", "earlier.station_id", F.least(a, b).alias("group_delta"),
+                        F.when(a.isNotNull() & b.isNotNull(), F.greatest(a, b)).alias("other_group_delta"),
+                        ntz_from_seconds(start).alias("overlap_start"), (F.least("earlier.s1", "later.s1") - start).alias("overlap_seconds"))
+
+
+def play_coverage(matches: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Different seconds of its track that each play aired, and their share of the track's length.
+
+    A match covers ``match_duration`` seconds from its offset, as far as they lie within the track; matches that lack
+    either cover nothing.  A track of unknown length has no upper limit and no share.
+    """
+    start = F.col("track_match_time")
+    end = start + F.when(F.col("match_duration") > 0, F.col("match_duration"))
+    aired = (assign_plays(matches_with_tracks(matches, tracks))
+             .select(*KEY, "group_delta", "duration", F.greatest(start, F.when(start.isNotNull(), F.lit(0))).alias("aired_from"),
+                     F.when(end.isNotNull(), F.least(end, "duration")).alias("aired_to")))
+    covered = covered_length(aired, [*KEY, "group_delta", "duration"], "aired_from", "aired_to")
+    return covered.select(*KEY, "group_delta", "duration", F.col("covered").alias("covered_seconds"), half_up_ratio("covered", "duration").alias("covered_pct"))
+
+
+def weekly_chart(plays: DataFrame) -> DataFrame:
+    """All tracks by number of plays in each week from Monday, with their movement, best rank and weeks on the chart.
+
+    Ranks and history are taken from one row per week and track.
+    """
+    weekly = (plays.groupBy(F.trunc(F.to_date("stream_match_time_start"), "week").alias("week_start"), "track_id", "external_client_id")
+              .agg(F.count("*").alias("plays"), F.count_distinct("station_id").alias("stations")))
+    # Ranks come from counts per number of plays, so no week's tracks have to be sorted in one task.
+    counts = weekly.groupBy("week_start", "plays").agg(F.count("*").alias("_tracks"))
+    more = Window.partitionBy("week_start").orderBy(F.desc("plays")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("week_start", "plays", (1 + F.coalesce(F.sum("_tracks").over(more), F.lit(0))).cast("int").alias("rank"))
+    of_track = Window.partitionBy("track_id").orderBy("week_start")
+    last_week = F.lag("week_start").over(of_track) == F.date_sub("week_start", 7)
+    return (weekly.join(ranks, ["week_start", "plays"])
+            .select("week_start", "track_id", "external_client_id", "plays", "stations", "rank",
+                    F.when(last_week, F.lag("rank").over(of_track)).alias("prev_rank"), F.min("rank").over(of_track).alias("best_rank"),
+                    F.row_number().over(of_track).alias("weeks_on_chart")))
+
+
 # ---------------------------------------------------------------- incremental plays
 
 # Hash buckets of (track, station) keys partitioning the match store and plays table.  Each

@@ -49,6 +49,15 @@ def lower_median(values: DataFrame, col: str) -> DataFrame:
             .select("n", F.col(col).alias("median")))
 
 
+def lower_medians(values: DataFrame, by: str, col: str) -> DataFrame:
+    """:func:`lower_median` of every ``by`` group in one pass: the group and its ``median``."""
+    counts = values.groupBy(by, col).agg(F.count("*").alias("_c"))
+    up_to = Window.partitionBy(by).orderBy(F.col(col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(by, col, "_c", F.sum("_c").over(up_to).alias("_cum"), F.sum("_c").over(Window.partitionBy(by)).alias("_n"))
+    target = F.ceil(F.col("_n") / 2)
+    return ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)).select(by, F.col(col).alias("median"))
+
+
 def rate_statistics(rates: DataFrame) -> DataFrame:
     """One row: ``banks``, lower ``median``, population ``stddev`` and the range of ``x``."""
     spread = rates.agg(F.stddev_pop("x").alias("stddev"), F.min("x").alias("min_x"), F.max("x").alias("max_x"))
@@ -64,16 +73,21 @@ def tier_cuts(stats: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS,
     return below + middle + above
 
 
+def _tier(cuts: Sequence[Column]) -> Column:
+    """Position of the first cut above ``x``, else one more than there are (also for a NULL ``x``)."""
+    tier = F.lit(len(cuts) + 1)
+    for i in reversed(range(len(cuts))):
+        tier = F.when(F.col("x") < cuts[i], F.lit(i + 1)).otherwise(tier)
+    return tier.cast("int")
+
+
 def assign_tiers(rates: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS, step: int = TIER_STEP) -> DataFrame:
     """Add ``tier`` 1..10: the first cut above ``x``, else 10 (also for a NULL ``x``)."""
     stats = rate_statistics(rates)
     cuts = tier_cuts(stats, multipliers, step)
-    tier = F.lit(10)
-    for i in reversed(range(len(cuts))):
-        tier = F.when(F.col("x") < F.col(f"_cut{i}"), F.lit(i + 1)).otherwise(tier)
     bounded = stats.select(*[c.alias(f"_cut{i}") for i, c in enumerate(cuts)])
     return (rates.crossJoin(F.broadcast(bounded))
-            .withColumn("tier", tier.cast("int"))
+            .withColumn("tier", _tier([F.col(f"_cut{i}") for i in range(len(cuts))]))
             .drop(*[f"_cut{i}" for i in range(len(cuts))]))
 
 
@@ -122,6 +136,35 @@ def rate_tier_summary(balances: DataFrame) -> DataFrame:
         "tier", "members", "floor_bps", "ceiling_bps")
 
 
+def month_end_tiers(balances: DataFrame, multipliers: Sequence[float] = TIER_MULTIPLIERS, step: int = TIER_STEP) -> DataFrame:
+    """The tier of each bank with a rate on every month end, by the median and deviation of that date.
+
+    All dates are done in one pass; the statistics are one row per month.
+    """
+    on_ends = balances.join(F.broadcast(month_ends(balances).select("postingdate")), "postingdate", "left_semi").where(F.col("newbalance") > 0)
+    rates = on_ends.groupBy("postingdate", "fdiccert").agg((F.max("max_savings_rate") * 100).cast(BPS).alias("x"))
+    spread = rates.groupBy("postingdate").agg(F.round(F.stddev_pop("x"), 6).alias("stddev"))
+    stats = lower_medians(rates, "postingdate", "x").join(spread, "postingdate")
+    tiered = rates.where(F.col("x").isNotNull()).join(F.broadcast(stats), "postingdate")
+    return tiered.select(F.col("postingdate").alias("month_end"), "fdiccert", _tier(tier_cuts(tiered, multipliers, step)).alias("tier"))
+
+
+def rate_tier_migration(balances: DataFrame) -> DataFrame:
+    """How many banks were in ``from_tier`` at one month end and in ``to_tier`` at the next; null where a bank has no rate.
+
+    Each tier counts as the new one of its date and as the old one of the date after it, so no bank's history is sorted.
+    """
+    dates = month_ends(balances).select(F.col("postingdate").alias("month_end"))
+    following = dates.withColumn("next_end", F.lead("month_end").over(Window.orderBy("month_end")))  # one row per month
+    tiers = month_end_tiers(balances).join(F.broadcast(following), "month_end")
+    first = dates.agg(F.min("month_end").alias("first"))
+    nothing = F.lit(None).cast("int")
+    now = tiers.join(F.broadcast(first), F.col("month_end") > F.col("first")).select("month_end", "fdiccert", nothing.alias("from_tier"), F.col("tier").alias("to_tier"))
+    before = tiers.where(F.col("next_end").isNotNull()).select(F.col("next_end").alias("month_end"), "fdiccert", F.col("tier").alias("from_tier"), nothing.alias("to_tier"))
+    moves = now.union(before).groupBy("month_end", "fdiccert").agg(F.max("from_tier").alias("from_tier"), F.max("to_tier").alias("to_tier"))
+    return moves.groupBy("month_end", "from_tier", "to_tier").agg(F.count("*").alias("banks"))
+
+
 # ---------------------------------------------------------------- balance panels
 
 def daily_balances(balances: DataFrame) -> DataFrame:
@@ -206,6 +249,26 @@ def balance_pivot(balances: DataFrame, months: Sequence[tuple[str, str]]) -> Dat
     return pivoted.select("fdiccert", *[F.col(f"`{m}`").cast(BALANCE).alias(name) for m, name in months])
 
 
+def region_balance_pivot(balances: DataFrame, locations: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """Deposits on each month end, one column per region; null where a region's banks have no balance on that date.
+
+    ``locations`` has the ``region`` of each ``fdiccert``.  Balances are added up per bank before regions are looked up.
+    """
+    totals = month_end_balances(balances).select(F.col("snapshot_date").alias("month_end"), "fdiccert", "bank_aum")
+    pivoted = (totals.join(locations, "fdiccert", "left").groupBy("month_end").pivot("region", list(regions)).agg(F.sum("bank_aum")))
+    return pivoted.select("month_end", *[F.col(f"`{r}`").cast(BALANCE).alias(r.lower().replace(" ", "_")) for r in regions])
+
+
+def rate_changes(balances: DataFrame) -> DataFrame:
+    """Every change of a bank's best savings rate from one posting date with a rate to the next, in basis points."""
+    best = (balances.where((F.col("newbalance") > 0) & F.col("max_savings_rate").isNotNull())
+            .groupBy("fdiccert", "postingdate").agg(F.max("max_savings_rate").alias("rate")))
+    w = Window.partitionBy("fdiccert").orderBy("postingdate")
+    return (best.withColumn("prev_postingdate", F.lag("postingdate").over(w)).withColumn("prev_rate", F.lag("rate").over(w))
+            .where(F.col("rate") != F.col("prev_rate"))
+            .select("fdiccert", "postingdate", "prev_postingdate", "prev_rate", "rate", ((F.col("rate") - F.col("prev_rate")) * 100).cast(BPS).alias("change_bps")))
+
+
 # ---------------------------------------------------------------- filings
 
 def latest_filings(filings: DataFrame, columns: Sequence[str]) -> DataFrame:

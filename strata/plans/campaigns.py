@@ -177,3 +177,43 @@ def hourly_visits_per_campaign(t: TableSet) -> DataFrame:
             .groupBy("campaign_id", epoch_bucket("created_at", 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("visits"),
                  count_if(F.col("postback_id").isNotNull()).alias("with_postback")))
+
+
+def earned_per_subscription(t: TableSet) -> DataFrame:
+    """Lifetime revenue of each paying subscription: ``subscription_id``, ``earned``; repeated message rows count once.
+
+    Messages are made distinct by subscription and id, which also spreads a subscription with very many of them.
+    """
+    paid = t.subscription_messages.where((F.col("status") == codes.SUCCESSFUL) & F.col("cost").isNotNull())
+    return (paid.groupBy("subscription_id", "id").agg(F.max("cost").alias("cost"))
+            .groupBy("subscription_id").agg(F.sum("cost").cast(MONEY_SUM).alias("earned")))
+
+
+def campaign_attribution_gap(t: TableSet) -> DataFrame:
+    """Subscriptions and revenue of each campaign by landing-page visit and by the campaign stored on the subscription.
+
+    Each subscription is credited to a campaign at most once each way, however many visits or links it has, so
+    no revenue is counted twice within a column.
+    """
+    stored = t.subscriptions.where(F.col("campaign_id").isNotNull()).select(
+        F.col("id").alias("subscription_id"), "campaign_id", F.lit(True).alias("stored"), F.lit(False).alias("visited"))
+    links = t.subscription_page_hit.select("subscription_id", "page_hit_id").distinct()
+    hits = t.page_hits.where(F.col("campaign_id").isNotNull()).select(F.col("id").alias("page_hit_id"), "campaign_id")
+    visited = (links.join(hits, "page_hit_id").join(t.subscriptions.select(F.col("id").alias("subscription_id")), "subscription_id")
+               .select("subscription_id", "campaign_id", F.lit(False).alias("stored"), F.lit(True).alias("visited")))
+    credits = (stored.unionByName(visited).groupBy("subscription_id", "campaign_id")
+               .agg(F.max("stored").alias("stored"), F.max("visited").alias("visited")))
+    earned = lambda way: F.coalesce(F.sum(F.when(F.col(way), F.col("earned"))), F.lit(0)).cast(MONEY_SUM)
+    return (credits.join(earned_per_subscription(t), "subscription_id", "left").groupBy("campaign_id")
+            .agg(count_if(F.col("stored")).alias("stored_subscriptions"), count_if(F.col("visited")).alias("visited_subscriptions"),
+                 count_if(F.col("stored") & F.col("visited")).alias("both_subscriptions"),
+                 earned("stored").alias("stored_revenue"), earned("visited").alias("visited_revenue")))
+
+
+def campaign_cohort_revenue(t: TableSet) -> DataFrame:
+    """Lifetime revenue per campaign and month in which its subscriptions started, in all and per subscription."""
+    cohorts = t.subscriptions.where(F.col("campaign_id").isNotNull()).select(
+        F.col("id").alias("subscription_id"), "campaign_id", F.trunc(F.to_date("created_at"), "month").alias("cohort_month"))
+    return (cohorts.join(earned_per_subscription(t), "subscription_id", "left").groupBy("campaign_id", "cohort_month")
+            .agg(F.count("*").alias("subscriptions"), F.coalesce(F.sum("earned"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+            .withColumn("revenue_per_subscription", half_up_money_ratio("revenue", "subscriptions", 1)))

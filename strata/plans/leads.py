@@ -212,4 +212,20 @@ def consolidate_leads(spark: SparkSession, manifest_path: str, target_header: Se
     for part in parts[1:]:
         master = master.unionByName(part)
     store.overwrite(master, out_path)
-    return spark.read.parquet(out_path).select(*[F.col(f"`{c}`") for c in target_header])
+    return store.read_back(spark, out_path, target_header)
+
+
+def lead_records(leads: DataFrame) -> DataFrame:
+    """Rows of the master table from leads with ``lead_id``, ``submitted_on``, ``campaign`` and ``full_name``.
+
+    Date and name are taken apart; whatever is missing is empty text.
+    """
+    _, month, year = date_parts(F.col("submitted_on"))
+    first, rest = name_parts(F.col("full_name"))
+    texts = {"submitted_on": F.col("submitted_on"), "month": month, "year": year, "campaign": F.col("campaign"), "first_name": first, "surnames": rest}
+    return leads.select("lead_id", *[F.coalesce(c, F.lit("")).alias(name) for name, c in texts.items()])
+
+
+def append_new_leads(leads: DataFrame, path: str) -> None:
+    """Add the leads of a delivery that the master table at ``path`` doesn't hold yet, by ``lead_id``."""
+    store.append_new(lead_records(leads), path, ["lead_id"])

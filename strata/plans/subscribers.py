@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from strata import codes
 from strata.functions import MONEY_SUM, count_if, epoch_seconds, half_up_ratio, int_div, sum_if
+from strata.operators.asof import latest_before
 from strata.operators.metrics import per_subscription, to_service
 from strata.tables import TableSet
 
+#: Sketches with 2**14 counters are off by 0.8% as a rule.
+SKETCH_PRECISION = 14
+
 
 def _billing() -> Column:
     return F.col("type") == codes.BILLING
@@ -82,6 +86,46 @@ def monthly_cohort_retention(t: TableSet, days: int = 30) -> DataFrame:
     return out.withColumn("retained_pct", half_up_ratio("retained_30d", "subscriptions", 100))
 
 
+def charges_after_unsubscribe(t: TableSet) -> DataFrame:
+    """Successful charges made while the subscription's latest status change was an unsubscribe.
+
+    A charge goes by the latest change strictly before it.  A message that repeats appears once, and charges of unknown
+    subscriptions are left out.
+    """
+    charges = (t.subscription_messages.where(_billing() & _success())
+               .select("id", "subscription_id", F.col("created_at").alias("charged_at"), "cost", "local_currency_cost"))
+    changes = (t.subscription_status_changes.where(F.col("status_to").isNotNull())
+               .withColumn("status_changed_at", F.col("created_at")))
+    governed = latest_before(charges, changes, "subscription_id", "charged_at", "created_at", "id", ["status_to", "status_changed_at"])
+    after = governed.where(_unsubscribe()).dropDuplicates(["id"])
+    return to_service(after, t.subscriptions).select("id", "subscription_id", "service_id", "charged_at", "status_to", "status_changed_at",
+                                                     "cost", "local_currency_cost")
+
+
+def subscriber_base_daily(t: TableSet, first_day: str, last_day: str) -> DataFrame:
+    """Subscribers of each service at the end of every day from ``first_day`` to ``last_day``.
+
+    Each subscription's creation and status changes become days on which it joins (+1) or leaves (-1); a running sum over the
+    calendar gives the stock.  The last change of a day decides, and changes from before the creation count from that day on.
+    """
+    changes = (t.subscription_status_changes.where(F.col("status_to").isNotNull())
+               .select("subscription_id", F.struct(F.col("created_at").alias("at"), "id", "status_to").alias("change")))
+    created = t.subscriptions.select(F.col("id").alias("subscription_id"), "service_id", F.to_date("created_at").alias("joined"))
+    changed = changes.join(created, "subscription_id").withColumn("day", F.greatest(F.to_date("change.at"), "joined"))
+    start = created.select("subscription_id", "service_id", F.col("joined").alias("day"))
+    per_day = (start.unionByName(changed.drop("joined"), allowMissingColumns=True)
+               .groupBy("service_id", "subscription_id", "day").agg(F.max("change").alias("last")))
+    in_order = Window.partitionBy("service_id", "subscription_id").orderBy("day")
+    stays = F.when(F.col("last.status_to").isin(*codes.UNSUBSCRIBE_CODES), 0).otherwise(1)
+    moves = per_day.withColumn("stays", stays).select("service_id", F.greatest("day", F.lit(first_day).cast("date")).alias("day"),
+                                                      (F.col("stays") - F.coalesce(F.lag("stays").over(in_order), F.lit(0))).alias("moves"))
+    days = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    calendar = created.select("service_id").distinct().select("service_id", days.alias("day"), F.lit(0).alias("moves"))
+    daily = (calendar.union(moves.where(F.col("day") <= F.lit(last_day).cast("date")))
+             .groupBy("service_id", "day").agg(F.sum("moves").alias("moves")))
+    return daily.select("service_id", "day", F.sum("moves").over(Window.partitionBy("service_id").orderBy("day")).alias("subscribers"))
+
+
 # ---------------------------------------------------------------- daily series
 
 def service_daily_series(t: TableSet) -> DataFrame:
@@ -155,16 +199,29 @@ def billed_subscribers_daily(t: TableSet) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("billed_subscribers"), F.sum("charges").alias("charges")))
 
 
-def approx_billed_subscribers_daily(t: TableSet, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct billed subscribers per service and day of sending.
+def payer_sketches(t: TableSet, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """A mergeable sketch of the billed subscribers of each service and day of sending: ``service_id``, ``day``, ``payers``.
+
+    Sketches have a bounded size and merge over days, services or runs, so they can be stored instead of the subscribers.
+    """
+    billed = _billed(t.subscription_messages).select("subscription_id", F.to_date("sent_at").alias("day"))
+    return to_service(billed, t.subscriptions).groupBy("service_id", "day").agg(F.hll_sketch_agg("subscription_id", precision).alias("payers"))
+
+
+def approx_billed_subscribers_daily(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct billed subscribers per service and day, from :func:`payer_sketches`."""
+    return sketches.select("service_id", "day", F.hll_sketch_estimate("payers").cast("double").alias("approx_billed_subscribers"))
+
+
+def monthly_active_payers(sketches: DataFrame, days: int = 30) -> DataFrame:
+    """Estimated different subscribers who paid within the last ``days`` days, per service and day up to the last payment.
 
-    Subscriber-days are made distinct first (a map-side combinable step that
-    collapses a busy line), then each service-day's sketch is built from them.
+    Each day's sketch is merged into the windows it belongs to; subscribers are never counted again.
     """
-    billed = (_billed(t.subscription_messages)
-              .select("subscription_id", F.to_date("sent_at").alias("day")).distinct())
-    return (to_service(billed, t.subscriptions).groupBy("service_id", "day")
-            .agg(F.approx_count_distinct("subscription_id", rsd).cast("double").alias("approx_billed_subscribers")))
+    last = sketches.agg(F.max("day").alias("last"))
+    reached = F.explode(F.sequence("day", F.least(F.date_add("day", days - 1), "last")))
+    return (sketches.crossJoin(F.broadcast(last)).select("service_id", reached.alias("day"), "payers").groupBy("service_id", "day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("payers")).cast("double").alias("active_payers")))
 
 
 def subscription_billing_flags(t: TableSet) -> DataFrame:

@@ -1,8 +1,11 @@
 """Rate tiers, month-end panels, shifted-date matches and latest-date snapshots on hand-built rows."""
 
+import collections
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 
 from strata.plans import banking
 from strata.tables import SCHEMAS
@@ -75,3 +78,29 @@ def test_pivot_has_one_column_per_month_with_nulls_for_missing_days(spark):
     got = {r.fdiccert: tuple(r)[1:] for r in banking.balance_pivot(df, banking.month_columns("2024-01", "2024-03")).collect()}
     assert got == {1: (D("10.00"), None, None), 2: (None, None, D("1.00"))}
     assert banking.balance_pivot(df, banking.month_columns("2024-01", "2024-03")).columns == ["fdiccert", "m2024_01", "m2024_02", "m2024_03"]
+
+
+def test_tier_moves_equal_single_date_tiers(spark, sf):
+    """Each month end's tiers equal those of a table that ends on that date; the moves are counted from them in Python."""
+    balances = spark.read.parquet(f"{sf}/bank_balance_history.parquet")
+    ends = sorted(r.postingdate for r in banking.month_ends(balances).collect())
+    got = {}
+    for r in banking.month_end_tiers(balances).collect():
+        got.setdefault(r.month_end, {})[r.fdiccert] = r.tier
+    for end in (ends[0], ends[7], ends[-1]):
+        until = balances.where(F.col("postingdate") <= F.lit(end))
+        assert got[end] == {r.fdiccert: r.tier for r in banking.assign_tiers(banking.current_rates(until)).where("x is not null").collect()}
+    expected = collections.Counter()
+    for before, now in zip(ends, ends[1:]):
+        for bank in got[before].keys() | got[now].keys():
+            expected[now, got[before].get(bank), got[now].get(bank)] += 1
+    assert {tuple(r)[:3]: r.banks for r in banking.rate_tier_migration(balances).collect()} == dict(expected)
+
+
+def test_region_columns_add_up_to_the_total_of_each_month_end(spark, sf):
+    balances = spark.read.parquet(f"{sf}/bank_balance_history.parquet")
+    places = balances.select("fdiccert", F.when(F.col("fdiccert") % 2 == 0, "NORTH").otherwise("FAR SOUTH").alias("region")).distinct()
+    got = {r.month_end: (r.north, r.far_south) for r in banking.region_balance_pivot(balances, places, ["NORTH", "FAR SOUTH"]).collect()}
+    totals = (balances.join(banking.month_ends(balances).select("postingdate"), "postingdate").groupBy("postingdate", (F.col("fdiccert") % 2).alias("odd"))
+              .agg(F.sum("newbalance").alias("total")).collect())
+    assert {(r.postingdate, r.odd): r.total for r in totals} == {(day, i): total for day, both in got.items() for i, total in enumerate(both) if total is not None}
