@@ -34,10 +34,11 @@ SAMPLE_TEXTS, COMMON_SHINGLES = 2_000, 200_000
 #: Values of a signature, sorted orders of them, and the values by which an order sorts.
 LABELS, TREES, TREE_LABELS = 64, 8, 12
 #: Bytes of the shortest sketch, and of the one that goes with each row of a list.
-SKETCH_BYTES = 32
+SKETCH_BYTES = 64
 #: Longest list of one shingle that is compared in one piece.
 BLOCK_ROWS = 1_024
-PAIRS_PER_BATCH = 500_000
+#: Pairs that a task holds before it returns them.
+PAIRS_PER_BATCH = 1_000_000
 
 Pandas = Iterator[pd.DataFrame]
 
@@ -197,39 +198,48 @@ def _whole_lists(batches: Pandas) -> Pandas:
 def _list_pairs(percent: int) -> Callable[[Pandas], Pandas]:
     """Pairs of different components in each list that can be alike by their sizes and short sketches.
 
-    ``meetings`` counts the lists of a batch in which a pair meets, ``least`` is the number it needs over all lists.
+    ``meetings`` counts the lists in which a pair meets, ``least`` is the number it needs over all lists.  Pairs are counted
+    up within a task before they are returned.
     """
-    def counted(found: list[np.ndarray]) -> pd.DataFrame:
-        pairs = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b", "least"])
-        return pairs.groupby(["a", "b", "least"], as_index=False).size().rename(columns={"size": "meetings"})
+    def counted(found: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(found).groupby(["a", "b", "least"], as_index=False).sum()
+
+    def pairs(rows: pd.DataFrame) -> Pandas:
+        shingle, x, y, block, node, component, size = (rows[c].to_numpy() for c in ("shingle", "x", "y", "block", "node", "component", "n_shingles"))
+        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        left = np.arange(len(rows))
+        for step in range(1, len(rows)):
+            left = left[left + step < len(rows)]
+            left = left[(shingle[left] == shingle[left + step]) & (x[left] == x[left + step]) & (y[left] == y[left + step])]
+            if not len(left):
+                break
+            right = left + step
+            fit = (component[left] != component[right]) & ((block[left] != block[right]) | (x[left] == y[left]))
+            i, j = left[fit], right[fit]
+            differ = np.maximum(np.bitwise_count(sketch[i] ^ sketch[j]).sum(1, dtype=np.int64), np.abs(size[i] - size[j]))
+            fit = (100 + percent) * differ <= (100 - percent) * (size[i] + size[j])
+            i, j = i[fit], j[fit]
+            yield pd.DataFrame({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]),
+                                "least": least_meetings(np.minimum(size[i], size[j])), "meetings": 1})
 
     def run(batches: Pandas) -> Pandas:
+        found, held = [], 0
         for rows in _whole_lists(batches):
-            shingle, x, y, block, node, component, size = (rows[c].to_numpy() for c in ("shingle", "x", "y", "block", "node", "component", "n_shingles"))
-            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
-            left, found, held = np.arange(len(rows)), [], 0
-            for step in range(1, len(rows)):
-                left = left[left + step < len(rows)]
-                left = left[(shingle[left] == shingle[left + step]) & (x[left] == x[left + step]) & (y[left] == y[left + step])]
-                if not len(left):
-                    break
-                right = left + step
-                fit = (component[left] != component[right]) & ((block[left] != block[right]) | (x[left] == y[left]))
-                i, j = left[fit], right[fit]
-                differ = np.maximum(np.bitwise_count(sketch[i] ^ sketch[j]).sum(1, dtype=np.int64), np.abs(size[i] - size[j]))
-                fit = (100 + percent) * differ <= (100 - percent) * (size[i] + size[j])
-                i, j = i[fit], j[fit]
-                found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), least_meetings(np.minimum(size[i], size[j]))]))
-                held += len(i)
+            for some in pairs(rows):
+                found.append(some)
+                held += len(some)
                 if held > PAIRS_PER_BATCH:
-                    yield counted(found)
-                    found, held = [], 0
-            if held:
-                yield counted(found)
+                    found = [counted(found)]
+                    held = len(found[0])
+                    if held > PAIRS_PER_BATCH // 2:
+                        yield found.pop()
+                        held = 0
+        if found:
+            yield counted(found)
     return run
 
 
-def _remaining_pairs(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(classes: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that share enough of their rarest shingles and can be alike."""
     placed = (classes.select("node", "n_shingles", "rarest").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
@@ -241,7 +251,7 @@ def _remaining_pairs(classes: DataFrame, groups: DataFrame, percent: int) -> Dat
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "sketch": [folded(np.frombuffer(x, np.uint8), SKETCH_BYTES).tobytes() for x in batch["parity"]]})
 
-    sketches = classes.select("node", "parity").mapInPandas(shortened, "node long, sketch binary")
+    sketches = rows.where("parity is not null").select("node", "parity").mapInPandas(shortened, "node long, sketch binary")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     return (lists.join(sketches, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", other)
@@ -251,7 +261,7 @@ def _remaining_pairs(classes: DataFrame, groups: DataFrame, percent: int) -> Dat
             .groupBy("a", "b").agg(F.sum("meetings").alias("meetings"), F.max("least").alias("least")).where("meetings >= least").select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets are alike; only pairs that the sketches leave open need their texts."""
     def possible(batches: Pandas) -> Pandas:
         for batch in batches:
@@ -271,9 +281,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.toDF(*[name if c == "node" else f"{c}_{name}" for c in df.columns])
 
-    sketches = classes.select("node", F.col("n_shingles").alias("n"), "parity")
+    sketches = rows.select("node", F.col("n_shingles").alias("n"), "parity")
+    # With a stored size, Spark can send the pairs, which are few, to the rows instead of moving all sketches.
+    pairs = stored(pairs, "candidate_pairs")
     open_pairs = stored(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").mapInPandas(possible, "a long, b long"), "open_pairs")
-    needed = stored(classes.select("node", "id", "text_hash").join(
+    needed = stored(rows.select("node", "id", "text_hash").join(
         open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "needed_texts")
     found = stored(texts.join(needed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "pair_texts")
     return open_pairs.join(side(found, "a"), "a").join(side(found, "b"), "b").mapInPandas(check, "a long, b long")
@@ -299,9 +311,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                      .agg(first.alias("node"), F.min("id").alias("low"), F.count("*").alias("copies")), "shingle_classes")
     classes = rows.join(members.select("node"), "node", "left_semi")
 
-    links = stored(_confirmed(_forest_pairs(classes), classes, texts, words, percent), "links")
-    pairs = _remaining_pairs(classes, connected_components(links), percent)
-    links = links.union(stored(_confirmed(pairs, classes, texts, words, percent), "links"))
+    links = stored(_confirmed(_forest_pairs(classes), rows, texts, words, percent), "links")
+    pairs = _remaining_pairs(classes, rows, connected_components(links), percent)
+    links = links.union(stored(_confirmed(pairs, rows, texts, words, percent), "links"))
 
     grouped = (members.join(smallest_ids(members, links), "node", "left").where("component_id is not null or copies > 1")
                .select("members", F.coalesce("component_id", "low").alias("component_id")))
