@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import in_small_batches
 
-#: Blanks with the word after them.  Very long runs are cut, which bounds the lattice.
-RUN = re.compile(" {1,16}[^ ]{0,48}|[^ ]{1,48}")
+#: Blanks with the word after them, however long.
+RUN = re.compile(" +[^ ]*|[^ ]+")
+#: Positions after which the sums of all paths are scaled, so that those of long runs stay in the range of numbers.
+SCALE_STEPS = 16
 #: Characters whose runs share a forward pass.
 CHUNK_CHARS = 1_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: The blank mark is an ordinary character in a text; while encoding, a lone surrogate, which no text holds, stands for it.
 MARK, MARK_IN_TEXT = "▁", "\udc81"
+#: Another lone surrogate ends each run.
+END = "\udc80"
 
 
 def uniform(key: int, count: int) -> np.ndarray:
@@ -78,10 +82,11 @@ class PieceModel:
     def _lattice(self, codes: np.ndarray, level: np.ndarray, run: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Pieces by length and end position; unknown characters get numbers from the vocabulary's size on."""
         pieces = np.full((self.longest, offsets[-1]), -1, np.int32)
-        at, key = np.flatnonzero(codes), np.uint64(0)
+        at, key = np.flatnonzero(codes != ord(END)), np.uint64(0)
         for n in range(self.longest):
             code = codes[at + n]
-            at, key, code = at[code > 0], key if n == 0 else key[code > 0], code[code > 0]
+            inside = code != ord(END)
+            at, key, code = at[inside], key if n == 0 else key[inside], code[inside]
             key = key * BASE + code + np.uint64(1)
             found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             alive = self.keys[found] == key
@@ -104,7 +109,7 @@ class PieceModel:
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
         reach = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")
         offsets = np.r_[0, np.cumsum(reach)]
-        codes = np.frombuffer("\0".join([*runs, "\0" * self.longest]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.frombuffer(END.join([*runs, END * self.longest]).encode("utf-32-le", "surrogatepass"), np.uint32)
         run = np.repeat(np.arange(len(runs)), lengths + 1)
         level = np.arange(len(run)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
         pieces = self._lattice(codes, level, run, offsets)
@@ -117,8 +122,12 @@ class PieceModel:
                 total = total + chances[n, here] * sums[before:before + reach[t]]
                 chances[n, here] = total
             chances[min(t, len(pieces)):, here] = total
+            chances[:, here] /= total
             sums[here] = total
-        return offsets, np.ascontiguousarray((chances / sums).T), np.ascontiguousarray(pieces.T)
+            if t % SCALE_STEPS == 0:
+                for before in range(max(0, t - len(pieces)), t + 1):
+                    sums[offsets[before]:offsets[before] + reach[t]] /= total
+        return offsets, np.ascontiguousarray(chances.T), np.ascontiguousarray(pieces.T)
 
     def encode(self, texts: Sequence[str], keys: Sequence[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn by its 64-bit key."""

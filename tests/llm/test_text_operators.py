@@ -173,6 +173,17 @@ def test_pieces_are_drawn_with_the_probability_of_their_path(model):
     assert all(abs(drawn[ids] / n - weight / total) < 0.015 for ids, weight in weights.items())
 
 
+def test_long_unspaced_texts_are_drawn_from_their_whole_lattice(model):
+    """The last word is cut as after a short beginning, wherever it lies, and nothing is lost in very long texts."""
+    def share(text):
+        drawn = model.encode([text] * 4000, [i * 7919 for i in range(4000)])
+        return collections.Counter(model.surface[ids[-1]] for ids in drawn)[b"ther"] / 4000
+    for size in (44, 45, 46, 47, 900):
+        assert abs(share("\u4e00" * size + "ther") - share("\u4e00ther")) < 0.04
+    for text in ("the" * 20_000, " " * 3_000 + "a\0b\0", "\0", "\u4e2d\u6587" * 5_000):
+        assert model.decode(model.encode([text], [1])[0].tolist()) == text
+
+
 def test_pairwise_terms_equal_the_sum_over_pairs():
     rng = np.random.default_rng(0)
     machine = FactorisationMachine(0.3, rng.normal(size=SIZE), rng.normal(size=(SIZE, FACTORS)))
