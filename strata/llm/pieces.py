@@ -114,7 +114,7 @@ class PieceModel:
         level = np.arange(len(run)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
         pieces = self._lattice(codes, level, run, offsets)
         chances = np.where(pieces >= 0, self.weights[np.minimum(pieces, self.size - 1)], 0)
-        sums = np.ones(offsets[-1])
+        sums, totals = np.ones(offsets[-1]), np.ones(offsets[-1])
         for t in range(1, len(reach)):
             here, total = slice(offsets[t], offsets[t + 1]), 0.0
             for n in range(min(t, len(pieces))):
@@ -122,12 +122,11 @@ class PieceModel:
                 total = total + chances[n, here] * sums[before:before + reach[t]]
                 chances[n, here] = total
             chances[min(t, len(pieces)):, here] = total
-            chances[:, here] /= total
-            sums[here] = total
+            sums[here] = totals[here] = total
             if t % SCALE_STEPS == 0:
                 for before in range(max(0, t - len(pieces)), t + 1):
                     sums[offsets[before]:offsets[before] + reach[t]] /= total
-        return offsets, np.ascontiguousarray(chances.T), np.ascontiguousarray(pieces.T)
+        return offsets, np.ascontiguousarray((chances / totals).T), np.ascontiguousarray(pieces.T)
 
     def encode(self, texts: Sequence[str], keys: Sequence[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn by its 64-bit key."""
