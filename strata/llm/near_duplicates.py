@@ -16,6 +16,7 @@ alike enough.  Only the texts of pairs that remain are moved, and links are conf
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from strata.llm.shingles import MIX, alike, shingle_set
 from strata.llm.stored import stored
 from strata.operators.spread import spread_left_join
 
-#: Texts from which common shingles are learnt, and how many are kept.  Any order of shingles finds all pairs; a good one is faster.
-SAMPLE_TEXTS, COMMON_SHINGLES = 2_000, 200_000
+#: Places of the table that counts shingles, and its parts.  Any order of shingles finds all pairs; one by true counts is faster.
+COUNTERS, SLICES = 1 << 24, 64
 #: Values of a signature, sorted orders of them, and the values by which an order sorts.
 LABELS, TREES, TREE_LABELS = 64, 8, 12
 #: Bytes of the shortest sketch, and of the one that goes with each row of a list.
@@ -43,20 +44,34 @@ PAIRS_PER_BATCH = 1_000_000
 Pandas = Iterator[pd.DataFrame]
 
 
-def _common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shingles that several sampled texts share, and their counts."""
-    def shingles(batches: Pandas) -> Pandas:
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How often the shingles of all texts hit each place of a table of fixed size, as one byte on a logarithmic scale."""
+    def counted(batches: Pandas) -> Pandas:
+        table = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             for text in batch["text"]:
-                yield pd.DataFrame({"shingle": shingle_set(text, size).view(np.int64)})
+                at = _places(shingle_set(text, size))
+                table[at] += table[at] < 255
+        parts = [(i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(table.reshape(SLICES, -1)) if part.any()]
+        yield pd.DataFrame(parts, columns=["slice", "counts"])
 
-    every = max(1, texts.count() // SAMPLE_TEXTS)
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text").distinct()
-    rows = (sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 2")
-            .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    found, counts = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.int64)
-    order = np.argsort(found)
-    return found[order], counts[order]
+    def summed(batches: Pandas) -> Pandas:
+        total = {}
+        for batch in batches:
+            for i, part in zip(batch["slice"], batch["counts"]):
+                total[i] = total.get(i, 0) + np.frombuffer(zlib.decompress(part), np.uint8).astype(np.int64)
+        yield pd.DataFrame([(i, (8 * np.log2(1 + x)).astype(np.uint8).tobytes()) for i, x in total.items()], columns=["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    table = np.zeros((SLICES, COUNTERS // SLICES), np.uint8)
+    for row in texts.select("text").mapInPandas(counted, schema).repartition("slice").mapInPandas(summed, schema).collect():
+        table[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+    return table.ravel()
+
+
+def _places(shingles: np.ndarray) -> np.ndarray:
+    """Places of shingles in the table of counts."""
+    return (shingles >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
 
 
 def least_meetings(size):
@@ -64,14 +79,10 @@ def least_meetings(size):
     return 1 + size // 40
 
 
-def rarest(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     """The first shingles in the common order, as many as make sets that are ``percent`` alike share :func:`least_meetings` of them."""
-    count = np.zeros(len(shingles), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        count = np.where(common[at] == shingles, counts[at], 0)
     least = -(-percent * len(shingles) // 100)
-    return shingles[np.argsort(count, kind="stable")[:len(shingles) - least + least_meetings(len(shingles))]]
+    return shingles[np.argsort(counts[_places(shingles)], kind="stable")[:len(shingles) - least + least_meetings(len(shingles))]]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -107,7 +118,7 @@ def least_difference(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum())
 
 
-def _measured(size: int, percent: int, common: np.ndarray, counts: np.ndarray) -> Callable[[Pandas], Pandas]:
+def _measured(size: int, percent: int, counts: np.ndarray) -> Callable[[Pandas], Pandas]:
     """Set size, digest, signature, sketch and rarest shingles of each text; copies in a batch have only the first two."""
     def run(batches: Pandas) -> Pandas:
         for batch in batches:
@@ -123,7 +134,7 @@ def _measured(size: int, percent: int, common: np.ndarray, counts: np.ndarray) -
                     continue
                 known.add(key)
                 # Forty bits of a shingle make smaller lists; where two shingles share them, pairs are added, never lost.
-                first = rarest(found, percent, common, counts) >> np.uint64(24)
+                first = rarest(found, percent, counts) >> np.uint64(24)
                 rows.append((len(found), key, signature(found).tobytes(), parity_sketch(found).tobytes(),
                              first.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()))
             yield pd.concat([batch[["id", "text_hash"]], pd.DataFrame(rows, columns=["n_shingles", "members", "labels", "parity", "rarest"])], axis=1)
@@ -303,7 +314,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     also where rows repeat an id.  An empty table gives an empty result.
     """
     texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
-    rows = stored(texts.mapInPandas(_measured(words, percent, *_common_shingles(texts, words)), "id long, text_hash long, n_shingles long, "
+    rows = stored(texts.mapInPandas(_measured(words, percent, _shingle_counts(texts, words)), "id long, text_hash long, n_shingles long, "
                                     "members binary, labels binary, parity binary, rarest binary")
                   .withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
     first = F.min(F.when(F.col("labels").isNotNull(), F.struct("id", "node")))["node"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.licences import SENTENCES, LicenceScanner, scan_licences
 from strata.llm.mixing import mix_sources, subset_counts
-from strata.llm.near_duplicates import least_difference, least_meetings, near_duplicates, parity_sketch, rarest
+from strata.llm.near_duplicates import COUNTERS, least_difference, least_meetings, near_duplicates, parity_sketch, rarest
 from strata.llm.personal_data import find_personal_data, mask_personal_data, span_digest
 from strata.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from strata.llm.quality import FACTORS, SIZE, FactorisationMachine, features, fit, score_quality, train_quality
@@ -68,11 +68,11 @@ def test_every_link_in_a_large_family_of_similar_texts_is_found(spark):
 @pytest.mark.parametrize("size", [10, 100, 450])
 def test_sets_at_the_very_threshold_share_enough_rare_shingles(size):
     rng = np.random.default_rng(9)
+    counts = rng.integers(0, 7, COUNTERS).astype(np.uint8)
     for _ in range(2000):
         members = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
         a, b = (np.sort(np.r_[members[:size * 8 // 10], own]) for own in (members[size * 8 // 10:size * 9 // 10], members[size * 9 // 10:]))
-        common = np.sort(rng.choice(members, size * 6 // 10, replace=False))
-        first, second = (rarest(x, 80, common, np.arange(len(common)) % 7) for x in (a, b))
+        first, second = (rarest(x, 80, counts) for x in (a, b))
         assert alike(a, b, 80) and len(np.intersect1d(first, second)) >= least_meetings(min(len(a), len(b)))
 
 
