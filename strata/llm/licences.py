@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import in_small_batches
 
-#: Passages of public licences and of the usual notices that name them, each in full.
+#: Passages of public licences and of the usual notices that name them, each in full; ``{name}`` stands for any name of a few words.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-header": """Licensed under the Apache License, Version 2.0 (the "License");
@@ -37,8 +37,8 @@ SENTENCES = {
     "isc-grant-2": """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,
         provided that the above copyright notice and this permission notice appear in all copies.""",
     "bsd-redistribute": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "bsd-endorse-2": "Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-endorse": """Neither the name of {name} nor the names of its contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission""",
     "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl2-free": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
@@ -53,6 +53,19 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc0": "Licensed under CC0 1.0",
+    "lgpl21-free": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+        License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-free": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "epl2-notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "zlib-grant": """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
+        redistribute it freely, subject to the following restrictions""",
+    "bsl-notice": "Distributed under the Boost Software License, Version 1.0",
+    "bsl-title": "Boost Software License - Version 1.0 - August 17th, 2003",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 #: Ordered passages of each rule; a licence may have several.  A licence's own text ends with the notice to use, hence the rules with a title.
@@ -61,16 +74,27 @@ RULES = [
     ("Apache-2.0", ["apache-header", "apache-as-is"]), ("Apache-2.0", ["apache-header-begin"]), ("Apache-2.0", ["apache-notice"]),
     ("MIT", ["mit-grant", "mit-keep"]), ("MIT", ["mit-notice"]), ("MIT", ["mit-notice-2"]),
     ("ISC", ["isc-grant"]), ("ISC", ["isc-grant-2"]),
-    ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse"]), ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse-2"]), ("BSD-2-Clause", ["bsd-redistribute"]),
+    ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse"]), ("BSD-2-Clause", ["bsd-redistribute"]),
     ("GPL-2.0", ["gpl2-title", "gpl2-free"]), ("GPL-2.0", ["gpl2-title"]), ("GPL-2.0", ["gpl2-notice"]), ("GPL-2.0-or-later", ["gpl2-free"]),
     ("GPL-3.0", ["gpl3-title", "gpl3-free"]), ("GPL-3.0", ["gpl3-title"]), ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl3-free"]),
     ("MPL-2.0", ["mpl2-title", "mpl2-notice"]), ("MPL-2.0", ["mpl2-title"]), ("MPL-2.0", ["mpl2-notice"]),
     ("CC-BY-4.0", ["cc-by"]), ("CC-BY-SA-4.0", ["cc-by-sa"]), ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC0-1.0", ["cc0"]),
+    ("LGPL-2.1", ["lgpl21-title", "lgpl21-free"]), ("LGPL-2.1", ["lgpl21-title"]), ("LGPL-2.1-or-later", ["lgpl21-free"]), ("LGPL-3.0", ["lgpl3-title"]),
+    ("AGPL-3.0", ["agpl3-title", "agpl3-free"]), ("AGPL-3.0", ["agpl3-title"]), ("AGPL-3.0-or-later", ["agpl3-free"]),
+    ("EPL-2.0", ["epl2-title"]), ("EPL-2.0", ["epl2-notice"]), ("Zlib", ["zlib-grant"]), ("BSL-1.0", ["bsl-title"]), ("BSL-1.0", ["bsl-notice"]),
     ("Unlicense", ["unlicense"]),
 ]
-#: A sentence ends at a sign followed by white space (but not in "v. 2.0"), or at a line without letters or digits.
-END = re.compile(r"(?<!\bv)[.;:!?]+(?=\s|$)|\n[^\w\n]*(?=\n)")
+# Each licence may also be named by its identifier on a line of its own.
+for _licence in dict.fromkeys(name for name, _ in RULES):
+    SENTENCES[f"spdx-{_licence}"] = f"SPDX-License-Identifier: {_licence}"
+    RULES.append((_licence, [f"spdx-{_licence}"]))
+    if _licence[:4] in ("GPL-", "LGPL", "AGPL") and not _licence.endswith("later"):
+        SENTENCES[f"spdx-{_licence}-only"] = f"SPDX-License-Identifier: {_licence}-only"
+        RULES.append((_licence, [f"spdx-{_licence}-only"]))
+#: A sentence ends at a sign followed by white space (but not in "v. 2.0", "Inc. nor" or before a licence's identifier), or at a line without letters or digits.
+END = re.compile(r"(?<!\bv)(?<!License-Identifier)[.;:!?]+(?=\s|$)(?!\s+nor\b)|\n[^\w\n]*(?=\n)")
 NOISE = re.compile(r"[^a-z0-9]+")
+NAME, NAME_WORDS, NAME_CHARS = "{name}", 15, 200
 
 
 def normalised(sentence: str) -> str:
@@ -95,6 +119,10 @@ class LicenceScanner:
         self.known = {x for _, rule in self.rules for x in rule}
         #: All beginnings of known sentences, by whole words.
         self.begun = {x[:m.start()] for x in self.known for m in re.finditer(" |$", x)}
+        #: Sentences with a free name: how they begin, and their pattern.
+        self.free = {normalised(text): (normalised(text.split(NAME)[0]), re.compile(rf"(?: \S+){{1,{NAME_WORDS}}} ".join(map(normalised, text.split(NAME)))))
+                     for text in passages.values() if NAME in text}
+        self.longest = max(map(len, self.known)) + NAME_CHARS
         # The longest word of each rule tells quickly that a text can't meet any.
         self.hint = re.compile("|".join(sorted({max(" ".join(rule).split(), key=len) for _, rule in self.rules})))
 
@@ -113,11 +141,13 @@ class LicenceScanner:
                 run, best, after = "", None, at + 1
                 for i in range(at, len(lines)):
                     run = f"{run} {lines[i][2]}".strip()
-                    if run not in self.begun:
+                    free = [x for x, (begin, _) in self.free.items() if run.startswith(begin)]
+                    if run not in self.begun and not free or len(run) > self.longest:
                         break
-                    if run in self.known:
+                    name = run if run in self.known else next((x for x in free if self.free[x][1].fullmatch(run)), None)
+                    if name:
                         first = text[lines[at][0]:lines[at][1]]
-                        best, after = (run, lines[at][0] + len(first) - len(first.lstrip()), lines[i][1]), i + 1
+                        best, after = (name, lines[at][0] + len(first) - len(first.lstrip()), lines[i][1]), i + 1
                 if best:
                     found.append(best)
                 at = after

@@ -257,6 +257,41 @@ copyright notice and this permission notice appear in all copies.
 }
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+{}
+THIS SOFTWARE IS PROVIDED "AS IS".
+"""
+ENDORSE = """3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize(("text", "licences"), [
+    (BSD.format(""), ["BSD-2-Clause"]), (BSD.format(ENDORSE.format("the copyright holder")), ["BSD-3-Clause"]),
+    (BSD.format(ENDORSE.format("Example Works, Inc.")), ["BSD-3-Clause"]), (BSD.format(ENDORSE.format("x " * 40)), ["BSD-2-Clause"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]), ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: LGPL-3.0-only\n", ["LGPL-3.0"]), ("SPDX-License-Identifier: none\nMIT", []),
+    (" * Distributed under the Boost Software License, Version 1.0.\n * (See the file)", ["BSL-1.0"]),
+    ("Neither the name of\n" + "a\n" * 50_000, []),
+])
+def test_free_names_and_identifiers(text, licences):
+    assert [name for name, _, _ in LicenceScanner().licences(text)] == licences
+
+
+def test_known_sentences_equal_a_search_sentence_by_sentence():
+    """Each sentence on a line of its own, among others that differ by a word."""
+    rng, scanner = np.random.default_rng(5), LicenceScanner()
+    known = sorted(scanner.known - scanner.free.keys())
+    for _ in range(60):
+        lines = [str(rng.choice(known)) + str(rng.choice(["", " too", ""])) for _ in range(12)]
+        found = scanner.known_sentences("".join(f"# {line}.\n" for line in lines))
+        assert [x for x, _, _ in found] == [line for line in lines if line in known]
+
+
 @pytest.mark.parametrize("licence", STANDARD_TEXTS)
 def test_standard_licence_texts_are_found_as_they_are_published(licence):
     assert [name for name, _, _ in LicenceScanner().licences(STANDARD_TEXTS[licence])] == [licence]
