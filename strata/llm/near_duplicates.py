@@ -292,9 +292,10 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, p
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.toDF(*[name if c == "node" else f"{c}_{name}" for c in df.columns])
 
-    sketches = rows.select("node", F.col("n_shingles").alias("n"), "parity")
-    # With a stored size, Spark can send the pairs, which are few, to the rows instead of moving all sketches.
+    # With a stored size, Spark can send the pairs, which are few, to the rows; only the sketches of their classes are moved.
     pairs = stored(pairs, "candidate_pairs")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired_classes")
+    sketches = rows.select("node", F.col("n_shingles").alias("n"), "parity").join(paired, "node", "left_semi")
     open_pairs = stored(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").mapInPandas(possible, "a long, b long"), "open_pairs")
     needed = stored(rows.select("node", "id", "text_hash").join(
         open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "needed_texts")
@@ -323,7 +324,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     classes = rows.join(members.select("node"), "node", "left_semi")
 
     links = stored(_confirmed(_forest_pairs(classes), rows, texts, words, percent), "links")
-    pairs = _remaining_pairs(classes, rows, connected_components(links), percent)
+    pairs = _remaining_pairs(classes, rows, stored(connected_components(links), "linked_classes"), percent)
     links = links.union(stored(_confirmed(pairs, rows, texts, words, percent), "links"))
 
     grouped = (members.join(smallest_ids(members, links), "node", "left").where("component_id is not null or copies > 1")
