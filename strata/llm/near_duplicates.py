@@ -38,6 +38,8 @@ LABELS, TREES, TREE_LABELS = 64, 8, 12
 SKETCH_BYTES = 64
 #: Longest list of one shingle that is compared in one piece.
 BLOCK_ROWS = 1_024
+#: Bits that mark the hashes of needed texts, and bits in one row of that table; it never takes more than 16 MB.
+MARKS, MARKS_PER_ROW = 1 << 27, 1 << 15
 #: Pairs that a task holds before it returns them.
 PAIRS_PER_BATCH = 1_000_000
 
@@ -272,6 +274,16 @@ def _remaining_pairs(classes: DataFrame, rows: DataFrame, groups: DataFrame, per
             .groupBy("a", "b").agg(F.sum("meetings").alias("meetings"), F.max("least").alias("least")).where("meetings >= least").select("a", "b"))
 
 
+def _marked(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """The texts whose hashes may be among the needed ones, found without moving any text; none that is needed is missing."""
+    place = F.pmod("text_hash", F.lit(MARKS))
+    part, bit = F.floor(place / MARKS_PER_ROW), place % MARKS_PER_ROW
+    marks = needed.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("part", part).join(F.broadcast(marks), "part")
+            .where(byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8).cast("int") + 1)) > 0).drop("part", "marks"))
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets are alike; only pairs that the sketches leave open need their texts."""
     def possible(batches: Pandas) -> Pandas:
@@ -299,7 +311,7 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, p
     open_pairs = stored(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").mapInPandas(possible, "a long, b long"), "open_pairs")
     needed = stored(rows.select("node", "id", "text_hash").join(
         open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "needed_texts")
-    found = stored(texts.join(needed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "pair_texts")
+    found = stored(_marked(texts, needed).join(needed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "pair_texts")
     return open_pairs.join(side(found, "a"), "a").join(side(found, "b"), "b").mapInPandas(check, "a long, b long")
 
 
