@@ -186,7 +186,7 @@ def _listed(batches: Pandas) -> Pandas:
             sizes = part["rarest"].str.len().to_numpy() // 5
             whole = np.zeros((sizes.sum(), 8), np.uint8)
             whole[:, :5] = np.frombuffer(b"".join(part["rarest"]), np.uint8).reshape(-1, 5)
-            yield pd.DataFrame({"shingle": whole.view(np.int64)[:, 0], **{c: np.repeat(part[c].to_numpy(), sizes) for c in ("node", "component", "n_shingles")}})
+            yield pd.DataFrame({"shingle": whole.view(np.int64)[:, 0], **{c: np.repeat(part[c].to_numpy(), sizes) for c in ("node", "component")}})
 
 
 def _whole_lists(batches: Pandas) -> Pandas:
@@ -254,17 +254,17 @@ def _list_pairs(percent: int) -> Callable[[Pandas], Pandas]:
 
 def _remaining_pairs(classes: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that share enough of their rarest shingles and can be alike."""
-    placed = (classes.select("node", "n_shingles", "rarest").join(groups, "node", "left")
+    placed = (classes.select("node", "rarest").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     in_list = Window.partitionBy("shingle")
-    lists = stored(placed.mapInPandas(_listed, "shingle long, node long, component long, n_shingles long")
+    lists = stored(placed.mapInPandas(_listed, "shingle long, node long, component long")
                    .select("*", F.count("*").over(in_list).alias("rows"), F.min("component").over(in_list).alias("low"),
                            F.max("component").over(in_list).alias("high")).where("low < high").drop("low", "high"), "shingle_lists")
     def shortened(batches: Pandas) -> Pandas:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "sketch": [folded(np.frombuffer(x, np.uint8), SKETCH_BYTES).tobytes() for x in batch["parity"]]})
+            yield pd.DataFrame({"node": batch["node"], "n_shingles": batch["n_shingles"], "sketch": [folded(np.frombuffer(x, np.uint8), SKETCH_BYTES).tobytes() for x in batch["parity"]]})
 
-    sketches = rows.where("parity is not null").select("node", "parity").mapInPandas(shortened, "node long, sketch binary")
+    sketches = rows.where("parity is not null").select("node", "n_shingles", "parity").mapInPandas(shortened, "node long, n_shingles long, sketch binary")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     return (lists.join(sketches, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", other)
