@@ -104,3 +104,16 @@ def test_region_columns_add_up_to_the_total_of_each_month_end(spark, sf):
     totals = (balances.join(banking.month_ends(balances).select("postingdate"), "postingdate").groupBy("postingdate", (F.col("fdiccert") % 2).alias("odd"))
               .agg(F.sum("newbalance").alias("total")).collect())
     assert {(r.postingdate, r.odd): r.total for r in totals} == {(day, i): total for day, both in got.items() for i, total in enumerate(both) if total is not None}
+
+
+def test_profile_keeps_every_listed_bank_with_its_tier_attributes_and_filings(spark):
+    tiers = banking.rate_tiers(_balances(spark, [10, 20, 30, 40]))
+    directory = spark.createDataFrame([("First", "Ohio", 100), ("Second", "Iowa", 101), ("New", None, 500)], "name string, state string, fdic_cert_id long")
+    institutions = spark.createDataFrame([(101, "SM"), (500, "N"), (900, "NM")], "CERT long, BKCLASS string")
+    filings = spark.createDataFrame([(100, 7), (900, 9)], "cert long, numemp long")
+    rows = banking.bank_profile(tiers, directory, institutions, [filings]).select("fdic_cert_id", "name", "state", "bucket_name", "BKCLASS", "numemp").collect()
+    assert sorted(map(tuple, rows)) == [
+        (100, "First", "Ohio", "01.) < 10 bps", None, 7),
+        (101, "Second", "Iowa", "07.) 20 to 20 bps", "SM", None),
+        (500, "New", None, None, "N", None),
+    ]
