@@ -154,3 +154,9 @@ def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_repeated_lookup_rows_are_never_broadcast(spark):
+    rows, lookup = spark.range(100).selectExpr("id as key", "id as at"), spark.range(10).selectExpr("id as key", "true as found")
+    plan = spread_left_join(rows, lookup, "key", by="at")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
