@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     # Coalesce shuffle output to the advisory partition size rather than to the
     # cluster's parallelism, as recommended for shared clusters.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Keys and counts compress well: 64 MB of them, the usual size, take gigabytes
+    # once a task sorts or groups them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Streams keep the rows they compare new ones with on disk, in bounded memory.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
