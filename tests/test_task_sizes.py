@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import checks
+from strata.plans import checks, loads
 from strata.session import configure
 from strata.tables import SCHEMAS, TableSet
 
@@ -26,6 +26,7 @@ def tables(spark):
 
 
 REPORTS = {
+    "links": lambda t: loads.load_visit_links(t.subscription_page_hit, t.page_hits, t.subscriptions).tagged,
     "postbacks": checks.postbacks_sent_check,
 }
 
