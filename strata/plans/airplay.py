@@ -142,10 +142,14 @@ def top_tracks_per_station(plays: DataFrame, k: int = 10) -> DataFrame:
             .select("station_id", "rank", "track_id", "external_client_id", "plays"))
 
 
-def approx_track_station_reach(matches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stations per track and day, straight from raw matches (HyperLogLog++)."""
+def approx_track_station_reach(matches: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct stations per track and day, straight from raw matches (HyperLogLog).
+
+    There is a group for every track and day and most have few stations, so they are counted by sketches that start small.
+    Full ones have ``2**precision`` counters.
+    """
     return (matches.groupBy("track_id", F.to_date("stream_match_time").alias("match_date"))
-            .agg(F.approx_count_distinct("station_id", rsd).cast("double").alias("approx_stations")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("station_id", precision)).cast("double").alias("approx_stations")))
 
 
 def play_overlaps(plays: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:

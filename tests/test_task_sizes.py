@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import checks, loads
+from strata.plans import airplay, checks, loads
 from strata.session import configure
 from strata.tables import SCHEMAS, TableSet
 
@@ -34,3 +34,9 @@ REPORTS = {
 @pytest.mark.parametrize("name", REPORTS)
 def test_well_compressed_keys_are_spread_over_tasks(spark, tables, name):
     assert REPORTS[name](tables).rdd.getNumPartitions() > 2
+
+
+def test_small_groups_of_stations_take_small_counters(spark):
+    matches = spark.createDataFrame([], SCHEMAS["api_matches_raw"])
+    plan = airplay.approx_track_station_reach(matches)._jdf.queryExecution().optimizedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
