@@ -105,10 +105,14 @@ def _visits(placed: DataFrame, pivots: dict[int, np.ndarray], radii: dict[int, n
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch[batch["cell"] > 0].groupby("size"):
-                rows, own = np.frombuffer(b"".join(part["vector"]), float).reshape(-1, size), part["cell"].to_numpy()
-                near = reachable(rows, own, pivots[size], radii[size], least_cosine)
-                row, cell = np.nonzero(near & (np.arange(near.shape[1]) < own[:, None]))
-                yield part.iloc[row].assign(cell=cell)
+                for start in range(0, len(part), STRIPE_ROWS):
+                    stripe = part.iloc[start:start + STRIPE_ROWS]
+                    rows, own = np.frombuffer(b"".join(stripe["vector"]), float).reshape(-1, size), stripe["cell"].to_numpy()
+                    near = reachable(rows, own, pivots[size], radii[size], least_cosine)
+                    row, cell = np.nonzero(near & (np.arange(near.shape[1]) < own[:, None]))
+                    # A vector can visit every cell, so the copies leave in batches of their own.
+                    for first in range(0, len(row), BLOCK_ROWS):
+                        yield stripe.iloc[row[first:first + BLOCK_ROWS]].assign(cell=cell[first:first + BLOCK_ROWS])
     return placed.mapInPandas(run, PLACED)
 
 
@@ -173,7 +177,7 @@ def similar_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: s
     radii = {size: np.zeros(len(rows)) for size, rows in pivots.items()}
     for row in placed.where(F.col("size").isin(list(pivots))).groupBy(*CELL).agg(F.max("angle").alias("angle")).collect():
         radii[row["size"]][row["cell"]] = row["angle"]
-    blocks = stored(_packed(placed, False).union(_packed(_visits(placed, pivots, radii, least_cosine), True)), "vector_blocks")
+    blocks = stored(_packed(placed, False).union(_packed(_visits(placed, pivots, radii, least_cosine), True)), "vector_blocks", large_rows=True)
 
     links = stored(_links(blocks, least_cosine), "vector_links")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
