@@ -34,6 +34,8 @@ from strata.operators.spread import spread_left_join
 COUNTERS, SLICES = 1 << 24, 64
 #: Values of a signature, sorted orders of them, and the values by which an order sorts.
 LABELS, TREES, TREE_LABELS = 64, 8, 12
+#: Places in a sorted order over which rows are compared.  Large families are linked almost whole this way, so few of their pairs are left to the join.
+REACH = 4
 #: Bytes of the shortest sketch, and of the one that goes with each row of a list.
 SKETCH_BYTES = 64
 #: Longest list of one shingle that is compared in one piece.
@@ -144,20 +146,24 @@ def _measured(size: int, percent: int, counts: np.ndarray) -> Callable[[Pandas],
 
 
 def _neighbours(prefix: int) -> Callable[[Pandas], Pandas]:
-    """Pairs of rows that follow each other in a sorted order and share at least ``prefix`` values."""
+    """Pairs of rows at most ``REACH`` places apart in a sorted order that share at least ``prefix`` values."""
     def run(batches: Pandas) -> Pandas:
         last = None
         for batch in batches:
-            if last is not None:
-                batch = pd.concat([last, batch], ignore_index=True)
             if not len(batch):
                 continue
-            last = batch.iloc[-1:]
+            before = 0 if last is None else len(last)
+            if before:
+                batch = pd.concat([last, batch], ignore_index=True)
+            last = batch.iloc[-REACH:]
             tree, node = batch["tree"].to_numpy(), batch["node"].to_numpy()
             labels = np.frombuffer(b"".join(batch["labels"]), np.uint8).reshape(len(batch), -1)[:, :prefix]
-            near = (labels[1:] == labels[:-1]).all(1) & (tree[1:] == tree[:-1])
-            a, b = node[:-1][near], node[1:][near]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            for step in range(1, REACH + 1):
+                right = np.arange(max(before, step), len(batch))
+                left = right - step
+                near = (labels[left] == labels[right]).all(1) & (tree[left] == tree[right])
+                a, b = node[left[near]], node[right[near]]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
 
 

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.licences import SENTENCES, LicenceScanner, scan_licences
 from strata.llm.mixing import mix_sources, subset_counts
-from strata.llm.near_duplicates import COUNTERS, least_difference, least_meetings, near_duplicates, parity_sketch, rarest
+from strata.llm.near_duplicates import COUNTERS, REACH, _neighbours, least_difference, least_meetings, near_duplicates, parity_sketch, rarest
 from strata.llm.personal_data import find_personal_data, mask_personal_data, span_digest
 from strata.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from strata.llm.quality import FACTORS, SIZE, FactorisationMachine, features, fit, score_quality, train_quality
@@ -65,6 +66,15 @@ def test_every_link_in_a_large_family_of_similar_texts_is_found(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(3000)}
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 7, 20])
+def test_rows_of_a_family_meet_several_neighbours_once(rows_per_batch):
+    rows = pd.DataFrame({"tree": [0] * 12 + [1] * 8, "node": range(20), "labels": [b"aab"] * 9 + [b"abb"] * 11})
+    found = pd.concat(_neighbours(2)(rows.iloc[i:i + rows_per_batch] for i in range(0, 20, rows_per_batch)))
+    families = [range(9), range(9, 12), range(12, 20)]
+    assert sorted(zip(found["a"], found["b"])) == [(a, b) for f in families for a in f for b in f if a < b <= a + REACH]
+    assert REACH > 1
+
+
 @pytest.mark.parametrize("size", [10, 100, 450])
 def test_sets_at_the_very_threshold_share_enough_rare_shingles(size):
     rng = np.random.default_rng(9)
