@@ -93,15 +93,28 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, *, epochs
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, *, label: str = "quality", sample_rows: int = 8_000) -> FactorisationMachine:
-    """Fit the model on at most ``sample_rows`` labelled documents outside the held-out fold; only their features reach the driver."""
+    """Fit the model on at most ``sample_rows`` labelled documents outside the held-out fold.
+
+    The sample has a fixed bound, so one task fits the model; only its weights reach the driver.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
             found = [features(text) for text in part["text"]]
-            yield pd.DataFrame({"id": part["id"], "label": part["label"], "at": [a for a, _ in found], "value": [v for _, v in found]})
-
-    sample = in_small_batches(training_sample(docs, labels, label, sample_rows))
-    rows = sample.mapInPandas(run, "id long, label int, at array<int>, value array<double>").toPandas().sort_values("id")
-    return fit(list(zip(rows["at"], rows["value"])), rows["label"].to_numpy(float))
+            yield pd.DataFrame({"id": part["id"], "label": part["label"], "at": [a.tobytes() for a, _ in found], "value": [v.tobytes() for _, v in found]})
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            rows = pd.concat(parts).sort_values(["id", "at"])
+            found = [(np.frombuffer(a, np.int32), np.frombuffer(v)) for a, v in zip(rows["at"], rows["value"])]
+            model = fit(found, rows["label"].to_numpy(float))
+            yield pd.DataFrame({"bias": [model.bias], "weights": [model.weights.tobytes()], "factors": [model.factors.tobytes()]})
+
+    sample = in_small_batches(training_sample(docs, labels, label, sample_rows)).mapInPandas(run, "id long, label int, at binary, value binary")
+    model = sample.repartition(1).mapInPandas(fitted, "bias double, weights binary, factors binary").first()
+    if model is None:
+        return fit([], np.empty(0))
+    return FactorisationMachine(model["bias"], np.frombuffer(model["weights"]), np.frombuffer(model["factors"]).reshape(SIZE, FACTORS))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, *, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.3) -> DataFrame:
