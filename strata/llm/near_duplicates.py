@@ -4,6 +4,9 @@ Texts with equal sets of shingles form a class, and classes are compared.  Each
 minimum hashes.  A tree of the forest sorts all signatures by its own order of their values; the neighbours in
 that order share the longest prefixes, so dense regions are compared at greater depth than sparse ones.
 
+Of the neighbours, each class is first compared with one, then each two groups that came of it by one pair.  So a
+family of near copies takes few comparisons, however many of its members are neighbours.
+
 Neighbours alone can miss a link.  So put all shingles in one order, rare ones first: two sets that are alike
 enough must share some shingles among the first of each.  Classes that meet in the lists of so many shingles and
 aren't in one group yet are compared too, and no link is lost.  Lists within one group are dropped, so a family of
@@ -21,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import in_small_batches
@@ -176,14 +179,29 @@ def _forest_pairs(classes: DataFrame) -> DataFrame:
                 mine = labels[:, np.random.default_rng(tree).permutation(LABELS)[:TREE_LABELS]]
                 yield pd.DataFrame({"tree": tree, "node": batch["node"], "labels": [x.tobytes() for x in mine]})
 
-    # Among more signatures, longer prefixes agree by chance.
-    prefix = int(np.log(max(1, classes.count())) / np.log(256) + 1.5)
+    # Among more signatures, longer prefixes agree by chance; this length keeps such pairs to a small share of the classes.
+    prefix = int(np.log(max(1, classes.count())) / np.log(256) + 2)
     # Equal prefixes are put in a random order that differs by tree, so that large families are linked crosswise.
     return (classes.select("node", "labels").mapInPandas(orders, "tree int, node long, labels binary")
             .withColumn("tie", F.xxhash64("tree", "node")).repartitionByRange("tree", "labels", "tie")
             .sortWithinPartitions("tree", "labels", "tie").mapInPandas(_neighbours(prefix), "a long, b long").distinct())
 
 
+def _forest_links(classes: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links among the neighbours, enough to connect nearly all that are alike; the join on rare shingles finds the others."""
+    smallest = F.min("a").over(Window.partitionBy("b"))
+    pairs = stored(_forest_pairs(classes).withColumn("first", F.col("a") == smallest), "forest_pairs")
+    links = stored(confirmed(pairs.where("first").select("a", "b")), "links")
+    groups = connected_components(links)
+    between = pairs.where("not first")
+    for end in "ab":
+        between = (between.join(groups.toDF(end, f"group_{end}"), end, "left")
+                   .withColumn(f"group_{end}", F.coalesce(f"group_{end}", end)))
+    between = (between.where("group_a <> group_b").groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
+               .agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
+    return links.union(stored(confirmed(between), "links"))
+
+
 def _listed(batches: Pandas) -> Pandas:
     """One row per class and rare shingle."""
     for batch in batches:
@@ -258,10 +276,21 @@ def _list_pairs(percent: int) -> Callable[[Pandas], Pandas]:
     return run
 
 
-def _remaining_pairs(classes: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _placed(rows: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rarest shingles of each class and its group.
+
+    Most classes have been measured once and are in no group yet; their shingles, which take much room, aren't moved for this.
+    """
+    special = stored(members.join(groups, "node", "left").where("measured > 1 or component is not null")
+                     .select("members", F.col("node").alias("chosen"), "component"), "grouped_classes")
+    measured = _with_marks(rows.where("rarest is not null and id is not null").select("node", "members", "rarest"), special, F.xxhash64("members"))
+    alone = measured.where("not marked").select("node", "rarest", F.col("node").alias("component"))
+    return alone.union(measured.where("marked").join(special, "members", "left").where("chosen is null or chosen = node")
+                       .select("node", "rarest", F.coalesce("component", "node")))
+
+
+def _remaining_pairs(placed: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that share enough of their rarest shingles and can be alike."""
-    placed = (classes.select("node", "rarest").join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
     in_list = Window.partitionBy("shingle")
     lists = stored(placed.mapInPandas(_listed, "shingle long, node long, component long")
                    .select("*", F.count("*").over(in_list).alias("rows"), F.min("component").over(in_list).alias("low"),
@@ -280,14 +309,20 @@ def _remaining_pairs(classes: DataFrame, rows: DataFrame, groups: DataFrame, per
             .groupBy("a", "b").agg(F.sum("meetings").alias("meetings"), F.max("least").alias("least")).where("meetings >= least").select("a", "b"))
 
 
-def _marked(texts: DataFrame, needed: DataFrame) -> DataFrame:
-    """The texts whose hashes may be among the needed ones, found without moving any text; none that is needed is missing."""
-    place = F.pmod("text_hash", F.lit(MARKS))
+def _with_marks(rows: DataFrame, needed: DataFrame, key: Column) -> DataFrame:
+    """The rows and whether their ``key``, a hash, may be among those of the needed ones; none that is needed is left unmarked."""
+    place = F.pmod(key, F.lit(MARKS))
     part, bit = F.floor(place / MARKS_PER_ROW), place % MARKS_PER_ROW
     marks = needed.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
     byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (texts.withColumn("part", part).join(F.broadcast(marks), "part")
-            .where(byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8).cast("int") + 1)) > 0).drop("part", "marks"))
+    marked = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8).cast("int") + 1)) > 0
+    return (rows.withColumn("part", part).join(F.broadcast(marks), "part", "left")
+            .withColumn("marked", F.coalesce(marked, F.lit(False))).drop("part", "marks"))
+
+
+def _marked(rows: DataFrame, needed: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows whose hashes, those of their texts by default, may be among the needed ones, found without moving any row."""
+    return _with_marks(rows, needed, F.col("text_hash") if key is None else key).where("marked").drop("marked")
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -313,11 +348,11 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, texts: DataFrame, size: int, p
     # With a stored size, Spark can send the pairs, which are few, to the rows; only the sketches of their classes are moved.
     pairs = stored(pairs, "candidate_pairs")
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired_classes")
-    sketches = rows.select("node", F.col("n_shingles").alias("n"), "parity").join(paired, "node", "left_semi")
+    sketches = _marked(rows.select("node", F.col("n_shingles").alias("n"), "parity"), paired, F.xxhash64("node")).join(paired, "node", "left_semi")
     open_pairs = stored(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").mapInPandas(possible, "a long, b long"), "open_pairs")
     needed = stored(rows.select("node", "id", "text_hash").join(
         open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "needed_texts")
-    found = stored(_marked(texts, needed).join(needed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "pair_texts")
+    found = stored(_marked(texts, needed).join(needed, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).select("node", "text"), "pair_texts")
     return open_pairs.join(side(found, "a"), "a").join(side(found, "b"), "b").mapInPandas(check, "a long, b long")
 
 
@@ -338,12 +373,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                   .withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
     first = F.min(F.when(F.col("labels").isNotNull(), F.struct("id", "node")))["node"]
     members = stored(rows.where("members is not null and id is not null").groupBy("members")
-                     .agg(first.alias("node"), F.min("id").alias("low"), F.count("*").alias("copies")), "shingle_classes")
+                     .agg(first.alias("node"), F.min("id").alias("low"), F.count("*").alias("copies"), F.count("labels").alias("measured")), "shingle_classes")
     classes = rows.join(members.select("node"), "node", "left_semi")
 
-    links = stored(_confirmed(_forest_pairs(classes), rows, texts, words, percent), "links")
-    pairs = _remaining_pairs(classes, rows, stored(connected_components(links), "linked_classes"), percent)
-    links = links.union(stored(_confirmed(pairs, rows, texts, words, percent), "links"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs, rows, texts, words, percent)
+
+    links = _forest_links(classes, confirmed)
+    placed = _placed(rows, members, connected_components(links))
+    links = links.union(stored(confirmed(_remaining_pairs(placed, rows, percent)), "links"))
 
     grouped = (members.join(smallest_ids(members, links), "node", "left").where("component_id is not null or copies > 1")
                .select("members", F.coalesce("component_id", "low").alias("component_id")))
