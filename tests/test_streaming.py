@@ -120,6 +120,23 @@ def test_match_ingest_restart_keeps_each_distinct_usable_match_once(spark, scrat
     assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["missing track offset", "unknown track"]
 
 
+def test_quarantine_stream_remembers_only_rows_that_fail_a_check(spark, scratch):
+    tracks = spark.createDataFrame([(1, 7, 200)], SCHEMAS["api_tracks"])
+    # Made-up matches: of the first file one is usable, one lacks its offset and two have no known track.
+    a = [(1, 5, T0, 10, 3), (1, 6, T0, None, 3), (2, 5, T0, 10, 3), (None, 5, T0, 10, None)]
+    b = [*a, (1, 5, T0 + dt.timedelta(minutes=1), 70, 3), (2, 5, T0 + dt.timedelta(minutes=1), 70, 3)]
+    src, clean, quarantine, ck = f"{scratch}/src", f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck"
+    for n, (rows, remembered) in enumerate([(a, 3), (b, 4)]):
+        _write_files(spark, src, "api_matches_raw", [rows], first=n)
+        queries = streams.start_match_ingest(spark, f"{src}/*", tracks, clean, quarantine, ck)
+        for q in queries:
+            q.awaitTermination()
+        assert queries[1].lastProgress["stateOperators"][0]["numRowsTotal"] == remembered
+    load = loads.load_api_matches(spark.createDataFrame(a + b, SCHEMAS["api_matches_raw"]), tracks)
+    assert spark_rows(streams.read_clean(spark, clean, "api_matches_raw", "stream_date")) == spark_rows(load.clean)
+    assert spark_rows(spark.read.parquet(quarantine)) == spark_rows(load.quarantine.drop("stream_date"))
+
+
 def test_closed_bucket_table_holds_the_buckets_the_watermark_passed(spark, scratch):
     subs, svc = _tables(spark)
     rows = [_msg(1, 1, 0), _msg(2, 2, 5, status=5), _msg(3, 1, 70), _msg(4, 1, 200)]
