message_volume_stream: repeat only the lookup rows of frequent subscriptions

Symptom: Counting 0.07 GB of messages by service name shuffled 296 MB, two thirds of it subscriptions rather than messages.
Evidence: The join that deals a frequent subscription's messages over 16 tasks sent every subscription to all 16, in each micro-batch and in the empty one that closes the run.
Fix: The job first looks through the message table's subscription column for those with a large share of the rows, at most a thousand. Only their messages are dealt and only their names repeated. Streams started without such a list deal every key as before. The number of the part is no longer shuffled with the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 667 -> 591 s, shuffle 3.33 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.49 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 130 -> 122 MB; at 6 GB of input CPU 1581 -> 1181 s, shuffle 18.34 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.91 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 545 -> 348 MB; with hot keys, at 1 GB of input CPU 622 -> 609 s, shuffle 3.24 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.47 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 178 -> 137 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from strata.operators.spread import frequent_keys
 from strata.plans import airplay, alerts, banking, campaigns, checks, churn, loads, services, subscribers
 from strata.sources import store
 from strata.session import configure
@@ -339,7 +340,8 @@ def message_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     base = store.table_dir(spark, "message_volume_stream", folder)
     q = streams.start_message_volume(spark, _table_glob(folder, "subscription_messages"), t.subscriptions,
-                                     t.message_services, f"{base}/volume", f"{base}/checkpoint")
+                                     t.message_services, f"{base}/volume", f"{base}/checkpoint",
+                                     frequent=frequent_keys(t.subscription_messages, "subscription_id"))
     q.awaitTermination()
     streams.write_closed_buckets(spark, f"{base}/volume", f"{base}/closed", streams.watermark_of(q))
     return streams.read_message_volume(spark, f"{base}/volume")

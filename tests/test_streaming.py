@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.spread import spread_left_join
+from strata.operators.spread import frequent_keys, repeat_per_part, spread_left_join
 from strata.plans import loads, services, subscribers
 from strata.streaming import jobs as streams
 from strata.tables import SCHEMAS, TableSet
@@ -155,7 +156,8 @@ def test_closed_bucket_table_holds_the_buckets_the_watermark_passed(spark, scrat
     assert closed.count() == 3
 
 
-def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark):
+@pytest.mark.parametrize("known", [False, True])
+def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark, known):
     rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("key"), F.col("id").alias("at"))
     rows = rows.union(spark.createDataFrame([(None, 1), (2, None)], "key long, at long"))
     lookup = spark.createDataFrame([(1, "a"), (20, "b"), (None, "c")], "key long, name string")
@@ -164,7 +166,7 @@ def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark):
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        joined = spread_left_join(rows, lookup, "key", by="at")
+        joined = spread_left_join(rows, lookup, "key", by="at", frequent=frequent_keys(rows, "key") if known else None)
         assert joined.exceptAll(rows.join(lookup, "key", "left")).count() == 0 and joined.count() == rows.count()
         largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
         assert largest < 0.5 * 20_000
@@ -173,6 +175,15 @@ def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark):
             spark.conf.set(name, value)
 
 
+def test_only_lookup_rows_of_frequent_keys_are_repeated(spark):
+    rows = spark.range(1_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).when(F.col("id") % 10 < 6, 1).alias("key"))
+    frequent = frequent_keys(rows, "key", share=0.1)
+    assert 1 in frequent and None not in frequent and len(frequent) <= 10
+    lookup = spark.createDataFrame([(1,), (-2,), (-3,), (None,)], "key long")
+    assert repeat_per_part(lookup, "key", 16, frequent).count() == 16 + 3
+    assert repeat_per_part(lookup, "key", 16, []).count() == 4
+
+
 def test_repeated_lookup_rows_are_never_broadcast(spark):
     rows, lookup = spark.range(100).selectExpr("id as key", "id as at"), spark.range(10).selectExpr("id as key", "true as found")
     plan = spread_left_join(rows, lookup, "key", by="at")._jdf.queryExecution().executedPlan().toString()
