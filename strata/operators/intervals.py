play_coverage: merge equal pieces of a play's matches in one shuffle

Symptom: Working out how much of each track aired shuffled 170 MB for 0.02 GB of matches.
Evidence: Half of it was the union of the matches' intervals, which moved nearly every match twice: once to keep the longest of each start, once to put a play's intervals in order.
Fix: The different intervals of each play and ten minutes of track are collected in a single shuffle and then put in order where they are. Equal ones are still merged before they move, so a play with very many matches isn't sent whole to one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 518 -> 522 s, shuffle 1.84 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 160 -> 155 MB; at 6 GB of input CPU 1794 -> 1527 s, shuffle 12.96 -> 8.26 GB, spill 0.34 -> 0.35 GB, read 3.22 -> 3.22 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1712 -> 1947 MB; with hot keys, at 1 GB of input CPU 603 -> 587 s, shuffle 2.06 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 161 -> 124 MB.

@@ -35,14 +35,15 @@ def covered_length(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     """How many integers the intervals of each ``keys`` group cover together: the keys and ``covered``.
 
     An interval holds ``start`` and all up to below ``end``; an empty one or one with a null end covers nothing, and its group
-    is still returned.  Intervals are cut at bucket borders and only the longest of each start is kept, so the
-    ordered pass sees at most ``width`` rows of a group and bucket, however many intervals there are.
+    is still returned.  Intervals are cut at bucket borders and equal pieces are merged before they are shuffled, so what the
+    ordered pass sees of a group and bucket is bounded by ``width``, however many intervals there are.
     """
     some = F.col(end) > F.col(start)
+    piece = F.struct(F.greatest(F.col(start), F.col("_bucket") * width).alias("_from"),
+                     F.least(F.col(end), (F.col("_bucket") + 1) * width).alias("_to"))
     pieces = (intervals.withColumn("_bucket", F.explode_outer(F.when(some, _buckets(F.col(start), F.col(end) - 1, width))))
-              .withColumn("_from", F.greatest(F.col(start), F.col("_bucket") * width))
-              .withColumn("_to", F.least(F.col(end), (F.col("_bucket") + 1) * width))
-              .groupBy(*keys, "_bucket", "_from").agg(F.max("_to").alias("_to")))
+              .groupBy(*keys, "_bucket").agg(F.collect_set(F.when(F.col("_bucket").isNotNull(), piece)).alias("_pieces"))
+              .select(*keys, "_bucket", F.explode_outer("_pieces").alias("_piece")).select(*keys, "_bucket", "_piece.*"))
     before = Window.partitionBy(*keys, "_bucket").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("_to") - F.greatest(F.col("_from"), F.max("_to").over(before))
     return (pieces.withColumn("_new", F.when(F.col("_bucket").isNotNull(), F.greatest(new, F.lit(0))))

@@ -46,6 +46,13 @@ def test_overlaps_and_unions_equal_plain_searches(spark, width):
     assert {r.part: r.covered for r in covered} == {**expected, 7: 0, 8: 0}
 
 
+def test_intervals_are_shuffled_once_and_their_lengths_once(spark):
+    df = spark.createDataFrame([(None, 0, 5), (None, 0, 5), (None, 0, 7), (None, 6, 9), (1, 3, 3), (1, None, 4)], "part long, a long, b long")
+    covered = covered_length(df, ["part"], "a", "b", 4)
+    assert covered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {r.part: r.covered for r in covered.collect()} == {None: 9, 1: 0}
+
+
 def test_play_reports_equal_counts_over_the_plays_themselves(spark, odd):
     """Overlaps, coverage and the weekly chart recounted in plain Python from the matches tagged with their play."""
     matches, tracks = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("api_matches_raw", "api_tracks"))
