match_ingest_stream: repeat only the catalogue rows of frequent tracks

Symptom: Each micro-batch of the match ingest sent the whole track catalogue to 16 tasks in both of its streams.
Evidence: Of 202 MB shuffled for 0.02 GB of matches, about 24 MB were repeated catalogue rows, half of them for the empty micro-batches that end a run.
Fix: The job first looks through the match table's track column for tracks with a large share of the rows. Only their matches are dealt over several tasks and only their catalogue rows repeated. Streams started without such a list deal every track as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1883 -> 1430 s, shuffle 2.78 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 77 -> 76 MB; at 6 GB of input CPU 7026 -> 4585 s, shuffle 16.63 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.88 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1738 -> 1366 s, shuffle 2.72 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.64 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 85 -> 84 MB.

@@ -372,7 +372,8 @@ def match_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     base = store.table_dir(spark, "match_ingest_stream", folder)
     for q in streams.start_match_ingest(spark, _table_glob(folder, "api_matches_raw"), t.api_tracks,
-                                        f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint"):
+                                        f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint",
+                                        frequent=frequent_keys(t.api_matches_raw, "track_id")):
         q.awaitTermination()
     return streams.read_clean(spark, f"{base}/clean", "api_matches_raw", "stream_date")
 

@@ -127,9 +127,9 @@ def test_quarantine_stream_remembers_only_rows_that_fail_a_check(spark, scratch)
     a = [(1, 5, T0, 10, 3), (1, 6, T0, None, 3), (2, 5, T0, 10, 3), (None, 5, T0, 10, None)]
     b = [*a, (1, 5, T0 + dt.timedelta(minutes=1), 70, 3), (2, 5, T0 + dt.timedelta(minutes=1), 70, 3)]
     src, clean, quarantine, ck = f"{scratch}/src", f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck"
-    for n, (rows, remembered) in enumerate([(a, 3), (b, 4)]):
+    for n, (rows, remembered, frequent) in enumerate([(a, 3, None), (b, 4, [1])]):
         _write_files(spark, src, "api_matches_raw", [rows], first=n)
-        queries = streams.start_match_ingest(spark, f"{src}/*", tracks, clean, quarantine, ck)
+        queries = streams.start_match_ingest(spark, f"{src}/*", tracks, clean, quarantine, ck, frequent=frequent)
         for q in queries:
             q.awaitTermination()
         assert queries[1].lastProgress["stateOperators"][0]["numRowsTotal"] == remembered
